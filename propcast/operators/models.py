@@ -127,3 +127,71 @@ def score_classes(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.withColumn("probability", F.element_at(prob, F.col("prediction").cast("int") + 1)).drop(
         "features", "rawPrediction", "prediction"
     ).drop("labelIndex")
+
+
+def save_model(model: PipelineModel, path: str) -> str:
+    """Write a fitted pipeline with all its stages; an older model at the
+    same path is replaced."""
+    model.write().overwrite().save(path)
+    return path
+
+
+def load_model(path: str) -> PipelineModel:
+    return PipelineModel.load(path)
+
+
+def index_labels(labels: DataFrame) -> DataFrame:
+    """``label_index`` per labelled row: 0 for the most frequent label, ties
+    by label text ascending. Rows with a NULL label are left out."""
+    rows = labels.filter(F.col("label").isNotNull())
+    indexer = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc")
+    return indexer.fit(rows).transform(rows)
+
+
+def unambiguous_labels(labels: DataFrame) -> DataFrame:
+    """One label per url, for urls whose non-NULL labels all agree.
+
+    min and max combine map-side, so a url labelled very often never lands
+    whole in one task.
+    """
+    return (
+        labels.filter(F.col("label").isNotNull())
+        .groupBy("url")
+        .agg(F.min("label").alias("label"), F.max("label").alias("_hi"))
+        .filter(F.col("label") == F.col("_hi"))
+        .drop("_hi")
+    )
+
+
+def latest_inputs(decoded: DataFrame) -> DataFrame:
+    """The classifier inputs of each url's latest message (greatest
+    timestamp, then offset, then partition), with ``complete`` telling
+    whether all eleven are usable numbers. ``decoded`` needs ``timestamp``."""
+    from .messages import with_model_inputs
+
+    rows = with_model_inputs(decoded).filter(F.col("url").isNotNull())
+    latest = rows.groupBy("url").agg(
+        F.max_by(F.struct(*MODEL_INPUTS), F.struct("timestamp", "offset", "partition")).alias("_m")
+    )
+    return latest.select("url", "_m.*")
+
+
+def classifier_training_rows(decoded: DataFrame, labels: DataFrame) -> DataFrame:
+    """url, label and the eleven inputs of every trainable url."""
+    from .messages import complete_inputs
+
+    return latest_inputs(decoded).join(unambiguous_labels(labels), "url", "inner").filter(complete_inputs())
+
+
+def fit_classifier(training: DataFrame, seed: int = SEED) -> PipelineModel:
+    return classifier_pipeline(seed).fit(training)
+
+
+def training_recall(model: PipelineModel, training: DataFrame) -> DataFrame:
+    """Per label: its index, training rows and the share predicted as it."""
+    scored = model.transform(training)
+    return scored.groupBy("label").agg(
+        F.first("labelIndex").alias("label_index"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg((F.col("prediction") == F.col("labelIndex")).cast("double")).alias("train_recall"),
+    )

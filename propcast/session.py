@@ -59,3 +59,11 @@ def fresh_dir(spark: SparkSession, kind: str) -> str:
 def data_key(data_dir: str) -> str:
     """Short stable key of a data folder, used to name stored models."""
     return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))
