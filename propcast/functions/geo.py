@@ -1,9 +1,8 @@
 """Distances on the WGS-84 ellipsoid, as Spark expressions.
 
-``with_geodesic_km`` solves the inverse geodesic problem with Vincenty's
-iteration (T. Vincenty, Survey Review 23(176), 1975), unrolled into a fixed
-number of projection steps, so the whole solver stays inside whole-stage
-code generation.
+``geodesic_km`` solves the inverse geodesic problem with Vincenty's
+iteration (T. Vincenty, Survey Review 23(176), 1975) for a fixed number of
+steps, as one JVM-side expression.
 
 ``local_km`` is a closed-form mid-latitude ellipsoidal approximation. It is
 accurate to about 1e-8 relative within 5 km and 1e-6 within 50 km, and is
@@ -15,7 +14,6 @@ or antimeridian-crossing pairs.
 from __future__ import annotations
 
 import math
-import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,95 +57,87 @@ def local_km(lat1: str | Column, lon1: str | Column, lat2: str | Column, lon2: s
     return (WGS84_A_M / 1000.0) * F.sqrt(north * north + east * east)
 
 
-def with_geodesic_km(
-    df: DataFrame,
+def geodesic_km(
     lat1: str | Column,
     lon1: str | Column,
     lat2: str | Column,
     lon2: str | Column,
-    out: str,
     steps: int = VINCENTY_STEPS,
-) -> DataFrame:
-    """Add column ``out``: geodesic distance in km between two points.
-
-    NULL when either point is not valid (see ``valid_point``). The iteration
-    on the auxiliary longitude contracts by about the flattening per step,
-    so five steps reach 1e-12 relative for any pair that is not nearly
-    antipodal (where Vincenty's method does not converge).
+) -> Column:
+    """Geodesic distance in km between two points; NULL when either point
+    is not valid (see ``valid_point``).
+
+    The iteration on the auxiliary longitude is one ``aggregate`` over the
+    step numbers, carrying a struct of the reduced latitudes and the current
+    longitude. The expression therefore stays the size of one step however
+    the optimizer inlines it (a filter on the distance is pushed below the
+    projections that compute it). The iteration contracts by about the
+    flattening per step, so five steps reach 1e-12 relative for any pair
+    that is not nearly antipodal (where Vincenty's method does not converge).
     """
-    t = "_g" + uuid.uuid4().hex[:6] + "_"
-    names = list(df.columns)
     f = WGS84_F
-
-    def c(n: str) -> Column:
-        return F.col(t + n)
-
-    ok = valid_point(lat1, lon1) & valid_point(lat2, lon2)
-    d = df.select(
-        *names,
-        ok.alias(t + "ok"),
-        F.radians(col(lon2) - col(lon1)).alias(t + "L"),
-        F.atan((1 - f) * F.tan(F.radians(col(lat1)))).alias(t + "U1"),
-        F.atan((1 - f) * F.tan(F.radians(col(lat2)))).alias(t + "U2"),
-    )
-    keep = [t + n for n in ("ok", "L", "sU1", "cU1", "sU2", "cU2")]
-    d = d.select(
-        *names,
-        c("ok"),
-        c("L"),
-        F.sin(c("U1")).alias(t + "sU1"),
-        F.cos(c("U1")).alias(t + "cU1"),
-        F.sin(c("U2")).alias(t + "sU2"),
-        F.cos(c("U2")).alias(t + "cU2"),
-        c("L").alias(t + "lam"),
+    lat1, lon1, lat2, lon2 = col(lat1), col(lon1), col(lat2), col(lon2)
+    u1 = F.atan((1 - f) * F.tan(F.radians(lat1)))
+    u2 = F.atan((1 - f) * F.tan(F.radians(lat2)))
+    big_l = F.radians(lon2 - lon1)
+    init = F.struct(
+        big_l.alias("L"),
+        F.sin(u1).alias("sU1"),
+        F.cos(u1).alias("cU1"),
+        F.sin(u2).alias("sU2"),
+        F.cos(u2).alias("cU2"),
+        big_l.alias("lam"),
     )
 
-    def sphere_terms() -> tuple[Column, ...]:
-        sl, cl = F.sin(c("lam")), F.cos(c("lam"))
-        ss = F.sqrt(
-            F.pow(c("cU2") * sl, 2) + F.pow(c("cU1") * c("sU2") - c("sU1") * c("cU2") * cl, 2)
-        )
-        cs = c("sU1") * c("sU2") + c("cU1") * c("cU2") * cl
+    def sphere_terms(acc: Column) -> tuple[Column, ...]:
+        s1, c1, s2, c2 = acc["sU1"], acc["cU1"], acc["sU2"], acc["cU2"]
+        sl, cl = F.sin(acc["lam"]), F.cos(acc["lam"])
+        ss = F.sqrt(F.pow(c2 * sl, 2) + F.pow(c1 * s2 - s1 * c2 * cl, 2))
+        cs = s1 * s2 + c1 * c2 * cl
         sig = F.atan2(ss, cs)
-        sa = F.when(ss != 0.0, c("cU1") * c("cU2") * sl / ss).otherwise(0.0)
+        sa = F.when(ss != 0.0, c1 * c2 * sl / ss).otherwise(0.0)
         c2a = 1.0 - sa * sa
-        c2m = F.when(c2a != 0.0, cs - 2.0 * c("sU1") * c("sU2") / c2a).otherwise(0.0)
+        c2m = F.when(c2a != 0.0, cs - 2.0 * s1 * s2 / c2a).otherwise(0.0)
         return ss, cs, sig, sa, c2a, c2m
 
-    # One projection per iteration: common terms are shared by subexpression
-    # elimination, and the optimizer does not merge iterations because each
-    # one reads the previous longitude several times.
-    for _ in range(steps):
-        ss, cs, sig, sa, c2a, c2m = sphere_terms()
+    def step(acc: Column, _: Column) -> Column:
+        ss, cs, sig, sa, c2a, c2m = sphere_terms(acc)
         big_c = f / 16.0 * c2a * (4.0 + f * (4.0 - 3.0 * c2a))
-        lam = c("L") + (1.0 - big_c) * f * sa * (
+        lam = acc["L"] + (1.0 - big_c) * f * sa * (
             sig + big_c * ss * (c2m + big_c * cs * (-1.0 + 2.0 * c2m * c2m))
         )
-        d = d.select(*names, *keep, lam.alias(t + "lam"))
-    ss, cs, sig, sa, c2a, c2m = sphere_terms()
-    d = d.select(
-        *names,
-        c("ok"),
-        ss.alias(t + "ss"),
-        cs.alias(t + "cs"),
-        sig.alias(t + "sig"),
-        c2a.alias(t + "c2a"),
-        c2m.alias(t + "c2m"),
-    )
-    a2, b2 = WGS84_A_M**2, WGS84_B_M**2
-    u2 = c("c2a") * (a2 - b2) / b2
-    big_a = 1.0 + u2 / 16384.0 * (4096.0 + u2 * (-768.0 + u2 * (320.0 - 175.0 * u2)))
-    big_b = u2 / 1024.0 * (256.0 + u2 * (-128.0 + u2 * (74.0 - 47.0 * u2)))
-    delta_sigma = big_b * c("ss") * (
-        c("c2m")
-        + big_b / 4.0 * (
-            c("cs") * (-1.0 + 2.0 * c("c2m") * c("c2m"))
-            - big_b / 6.0 * c("c2m") * (-3.0 + 4.0 * c("ss") * c("ss"))
-            * (-3.0 + 4.0 * c("c2m") * c("c2m"))
+        return acc.withField("lam", lam)
+
+    def finish(acc: Column) -> Column:
+        ss, cs, sig, _, c2a, c2m = sphere_terms(acc)
+        a2, b2 = WGS84_A_M**2, WGS84_B_M**2
+        u_sq = c2a * (a2 - b2) / b2
+        big_a = 1.0 + u_sq / 16384.0 * (4096.0 + u_sq * (-768.0 + u_sq * (320.0 - 175.0 * u_sq)))
+        big_b = u_sq / 1024.0 * (256.0 + u_sq * (-128.0 + u_sq * (74.0 - 47.0 * u_sq)))
+        delta_sigma = big_b * ss * (
+            c2m
+            + big_b / 4.0 * (
+                cs * (-1.0 + 2.0 * c2m * c2m)
+                - big_b / 6.0 * c2m * (-3.0 + 4.0 * ss * ss) * (-3.0 + 4.0 * c2m * c2m)
+            )
         )
-    )
-    dist = WGS84_B_M * big_a * (c("sig") - delta_sigma) / 1000.0
-    return d.select(*names, F.when(c("ok"), dist).alias(out))
+        return WGS84_B_M * big_a * (sig - delta_sigma) / 1000.0
+
+    dist = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step, finish)
+    return F.when(valid_point(lat1, lon1) & valid_point(lat2, lon2), dist)
+
+
+def with_geodesic_km(
+    df: DataFrame,
+    lat1: str | Column,
+    lon1: str | Column,
+    lat2: str | Column,
+    lon2: str | Column,
+    out: str,
+    steps: int = VINCENTY_STEPS,
+) -> DataFrame:
+    """Add column ``out``: geodesic distance in km between two points."""
+    return df.withColumn(out, geodesic_km(lat1, lon1, lat2, lon2, steps))
 
 
 def distance_to_center(

@@ -15,16 +15,20 @@ from ..functions.text import is_number
 from . import listings
 
 
+def segment_price_totals(enriched: DataFrame) -> DataFrame:
+    """Count, mean price and mean rounded unit price per location and type,
+    unordered; a stream keeps these as running state."""
+    return enriched.groupBy("location", "property_type").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.round(F.avg("price_millions"), 2).alias("avg_price"),
+        F.round(F.avg("price_per_sqm"), 0).alias("avg_price_per_sqm"),
+    )
+
+
 def segment_prices(enriched: DataFrame) -> DataFrame:
     """Count, mean price and mean rounded unit price per location and type."""
-    return (
-        enriched.groupBy("location", "property_type")
-        .agg(
-            F.count(F.lit(1)).alias("count"),
-            F.round(F.avg("price_millions"), 2).alias("avg_price"),
-            F.round(F.avg("price_per_sqm"), 0).alias("avg_price_per_sqm"),
-        )
-        .orderBy(F.asc_nulls_first("location"), F.asc_nulls_first("property_type"))
+    return segment_price_totals(enriched).orderBy(
+        F.asc_nulls_first("location"), F.asc_nulls_first("property_type")
     )
 
 

@@ -134,23 +134,8 @@ def links_to_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.links_to_pages(pages.listing_links(p), pages.detail_pages(p))
 
 
-def page_records(pages_df: DataFrame, gazetteer: DataFrame, pois: DataFrame) -> DataFrame:
-    """Feature records of every resolved listing link of a batch of pages.
-
-    Only the detail pages that some link resolves to are parsed; a link
-    repeated across index pages repeats its record.
-    """
-    details = pages.detail_pages(pages_df)
-    resolved = pages.links_to_pages(pages.listing_links(pages_df), details)
-    parsed = pages.extract_raw_listings(
-        details.join(resolved.select(F.col("detail_page_id").alias("page_id")).distinct(), "page_id", "left_semi")
-    )
-    raw = resolved.select(F.col("detail_page_id").alias("page_id")).join(parsed, "page_id", "inner")
-    return features.listing_features(raw, gazetteer, pois)
-
-
 def page_feature_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return page_records(
+    return features.page_records(
         _pages(spark, data_dir), read_table(spark, data_dir, "gazetteer"), read_table(spark, data_dir, "pois")
     )
 
