@@ -186,3 +186,102 @@ def best_value_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = listings.valid_listings(_feed(spark, data_dir))
     return reports.regression_rmse(valid, read_table(spark, data_dir, "price_estimates"))
+
+
+# DuckDB SQL stating what some of the reports above return, over the tables
+# registered as views under their own names. Used to test the jobs.
+
+VALID_LISTING_SQL = (
+    "price_millions IS NOT NULL AND NOT isnan(price_millions) AND price_millions > 0"
+    " AND area_sqm IS NOT NULL AND NOT isnan(area_sqm) AND area_sqm > 0"
+)
+
+SEGMENT_PRICES_SQL = f"""
+SELECT location, property_type, count(*) AS count,
+       round(avg(price_millions), 2) AS avg_price,
+       round(avg(round(price_millions * 1e6 / area_sqm, 0)), 0) AS avg_price_per_sqm
+FROM listing_feed WHERE {VALID_LISTING_SQL}
+GROUP BY location, property_type
+ORDER BY location NULLS FIRST, property_type NULLS FIRST
+"""
+
+RECORD_COUNT_SQL = f"""
+SELECT count(*) AS n_rows,
+       count(*) FILTER (WHERE {VALID_LISTING_SQL}) AS n_valid,
+       count(DISTINCT property_id) AS n_listings
+FROM listing_feed
+"""
+
+TYPE_DISTRIBUTION_SQL = f"""
+SELECT property_type, count(*) AS count, 100.0 * count(*) / sum(count(*)) OVER () AS share_pct
+FROM listing_feed WHERE {VALID_LISTING_SQL} AND property_type IS NOT NULL
+GROUP BY property_type ORDER BY count DESC, property_type
+"""
+
+CATEGORY_COUNTS_SQL = f"""
+SELECT location, property_type,
+       CASE WHEN price_millions < 3 THEN 'Budget' WHEN price_millions < 8 THEN 'Mid-range'
+            ELSE 'Premium' END AS price_category,
+       count(*) AS count
+FROM listing_feed
+WHERE {VALID_LISTING_SQL} AND location IS NOT NULL AND property_type IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+DAILY_TRENDS_SQL = f"""
+WITH dated AS (
+  SELECT property_id, price_millions,
+         CASE WHEN regexp_matches(listing_timestamp, '(?s)^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T].*)?$')
+              THEN TRY_CAST(substr(listing_timestamp, 1, 10) AS DATE) END AS listing_date
+  FROM listing_feed WHERE {VALID_LISTING_SQL}
+)
+SELECT listing_date, count(property_id) AS listing_count, avg(price_millions) AS avg_price
+FROM dated WHERE listing_date IS NOT NULL
+GROUP BY listing_date ORDER BY listing_date
+"""
+
+LOCATION_SUMMARY_SQL = f"""
+SELECT location, count(price_millions) AS property_count,
+       round(avg(price_millions), 2) AS avg_price,
+       round(quantile_cont(price_millions, 0.5), 2) AS median_price,
+       round(avg(area_sqm), 2) AS avg_area,
+       round(avg(round(price_millions * 1e6 / area_sqm, 0)), 2) AS avg_price_per_sqm
+FROM listing_feed WHERE {VALID_LISTING_SQL} AND location IS NOT NULL
+GROUP BY location ORDER BY avg_price DESC NULLS LAST, location
+"""
+
+PRICE_BOX_STATS_SQL = f"""
+WITH rows AS (
+  SELECT location, price_millions AS v FROM listing_feed
+  WHERE {VALID_LISTING_SQL} AND location IS NOT NULL
+), q AS (
+  SELECT location, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+         quantile_cont(v, 0.75) AS q3
+  FROM rows GROUP BY location
+)
+SELECT q.location, count(*) AS n, q1, median, q3, q3 - q1 AS iqr,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS n_outliers
+FROM rows JOIN q USING (location)
+GROUP BY q.location, q1, median, q3
+"""
+
+REGRESSION_RMSE_SQL = f"""
+WITH usable AS (
+  SELECT property_id, model_version, predicted_price,
+         row_number() OVER (PARTITION BY property_id, model_version
+                            ORDER BY scored_at DESC, predicted_price DESC) AS rn
+  FROM price_estimates WHERE predicted_price IS NOT NULL AND NOT isnan(predicted_price)
+), best AS (SELECT * FROM usable WHERE rn = 1),
+paired AS (
+  SELECT b.model_version, f.price_millions, b.predicted_price
+  FROM listing_feed f JOIN best b USING (property_id) WHERE {VALID_LISTING_SQL}
+), agg AS (
+  SELECT model_version, count(*) AS n,
+         sqrt(avg(power(price_millions - predicted_price, 2))) AS rmse
+  FROM paired GROUP BY model_version
+)
+SELECT v.model_version, coalesce(agg.n, 0) AS n, agg.rmse
+FROM (SELECT DISTINCT model_version FROM price_estimates) v LEFT JOIN agg USING (model_version)
+"""
