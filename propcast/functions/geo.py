@@ -2,7 +2,7 @@
 
 ``geodesic_km`` solves the inverse geodesic problem with Vincenty's
 iteration (T. Vincenty, Survey Review 23(176), 1975) for a fixed number of
-steps, as one JVM-side expression.
+steps, vectorized over Arrow batches.
 
 ``local_km`` is a closed-form mid-latitude ellipsoidal approximation. It is
 accurate to about 1e-8 relative within 5 km and 1e-6 within 50 km, and is
@@ -15,8 +15,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from .text import col
 
@@ -57,61 +60,42 @@ def local_km(lat1: str | Column, lon1: str | Column, lat2: str | Column, lon2: s
     return (WGS84_A_M / 1000.0) * F.sqrt(north * north + east * east)
 
 
-def geodesic_km(
-    lat1: str | Column,
-    lon1: str | Column,
-    lat2: str | Column,
-    lon2: str | Column,
-    steps: int = VINCENTY_STEPS,
-) -> Column:
-    """Geodesic distance in km between two points; NULL when either point
-    is not valid (see ``valid_point``).
+def _vincenty_factory(a_m: float, b_m: float, f: float, steps: int):
+    """Vincenty's inverse solution on numpy arrays of degrees, in km.
 
-    The iteration on the auxiliary longitude is one ``aggregate`` over the
-    step numbers, carrying a struct of the reduced latitudes and the current
-    longitude. The expression therefore stays the size of one step however
-    the optimizer inlines it (a filter on the distance is pushed below the
-    projections that compute it). The iteration contracts by about the
-    flattening per step, so five steps reach 1e-12 relative for any pair
-    that is not nearly antipodal (where Vincenty's method does not converge).
+    The iteration on the auxiliary longitude runs a fixed number of steps; it
+    contracts by about the flattening per step, so five steps reach 1e-12
+    relative for any pair that is not nearly antipodal (where the method does
+    not converge). Identical points give 0. The function is built here, with
+    its constants bound, so Spark ships it to Python workers by value.
     """
-    f = WGS84_F
-    lat1, lon1, lat2, lon2 = col(lat1), col(lon1), col(lat2), col(lon2)
-    u1 = F.atan((1 - f) * F.tan(F.radians(lat1)))
-    u2 = F.atan((1 - f) * F.tan(F.radians(lat2)))
-    big_l = F.radians(lon2 - lon1)
-    init = F.struct(
-        big_l.alias("L"),
-        F.sin(u1).alias("sU1"),
-        F.cos(u1).alias("cU1"),
-        F.sin(u2).alias("sU2"),
-        F.cos(u2).alias("cU2"),
-        big_l.alias("lam"),
-    )
-
-    def sphere_terms(acc: Column) -> tuple[Column, ...]:
-        s1, c1, s2, c2 = acc["sU1"], acc["cU1"], acc["sU2"], acc["cU2"]
-        sl, cl = F.sin(acc["lam"]), F.cos(acc["lam"])
-        ss = F.sqrt(F.pow(c2 * sl, 2) + F.pow(c1 * s2 - s1 * c2 * cl, 2))
-        cs = s1 * s2 + c1 * c2 * cl
-        sig = F.atan2(ss, cs)
-        sa = F.when(ss != 0.0, c1 * c2 * sl / ss).otherwise(0.0)
-        c2a = 1.0 - sa * sa
-        c2m = F.when(c2a != 0.0, cs - 2.0 * s1 * s2 / c2a).otherwise(0.0)
-        return ss, cs, sig, sa, c2a, c2m
-
-    def step(acc: Column, _: Column) -> Column:
-        ss, cs, sig, sa, c2a, c2m = sphere_terms(acc)
-        big_c = f / 16.0 * c2a * (4.0 + f * (4.0 - 3.0 * c2a))
-        lam = acc["L"] + (1.0 - big_c) * f * sa * (
-            sig + big_c * ss * (c2m + big_c * cs * (-1.0 + 2.0 * c2m * c2m))
-        )
-        return acc.withField("lam", lam)
 
-    def finish(acc: Column) -> Column:
-        ss, cs, sig, _, c2a, c2m = sphere_terms(acc)
-        a2, b2 = WGS84_A_M**2, WGS84_B_M**2
-        u_sq = c2a * (a2 - b2) / b2
+    def vincenty(lat1, lon1, lat2, lon2):
+        u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
+        u2 = np.arctan((1 - f) * np.tan(np.radians(lat2)))
+        s1, c1, s2, c2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+        big_l = np.radians(np.asarray(lon2, dtype=float) - np.asarray(lon1, dtype=float))
+
+        def sphere_terms(lam):
+            sl, cl = np.sin(lam), np.cos(lam)
+            ss = np.sqrt((c2 * sl) ** 2 + (c1 * s2 - s1 * c2 * cl) ** 2)
+            cs = s1 * s2 + c1 * c2 * cl
+            sig = np.arctan2(ss, cs)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                sa = np.where(ss != 0.0, c1 * c2 * sl / ss, 0.0)
+                c2a = 1.0 - sa * sa
+                c2m = np.where(c2a != 0.0, cs - 2.0 * s1 * s2 / c2a, 0.0)
+            return ss, cs, sig, sa, c2a, c2m
+
+        lam = big_l
+        for _ in range(steps):
+            ss, cs, sig, sa, c2a, c2m = sphere_terms(lam)
+            big_c = f / 16.0 * c2a * (4.0 + f * (4.0 - 3.0 * c2a))
+            lam = big_l + (1.0 - big_c) * f * sa * (
+                sig + big_c * ss * (c2m + big_c * cs * (-1.0 + 2.0 * c2m * c2m))
+            )
+        ss, cs, sig, _, c2a, c2m = sphere_terms(lam)
+        u_sq = c2a * (a_m**2 - b_m**2) / b_m**2
         big_a = 1.0 + u_sq / 16384.0 * (4096.0 + u_sq * (-768.0 + u_sq * (320.0 - 175.0 * u_sq)))
         big_b = u_sq / 1024.0 * (256.0 + u_sq * (-128.0 + u_sq * (74.0 - 47.0 * u_sq)))
         delta_sigma = big_b * ss * (
@@ -121,10 +105,36 @@ def geodesic_km(
                 - big_b / 6.0 * c2m * (-3.0 + 4.0 * ss * ss) * (-3.0 + 4.0 * c2m * c2m)
             )
         )
-        return WGS84_B_M * big_a * (sig - delta_sigma) / 1000.0
+        return b_m * big_a * (sig - delta_sigma) / 1000.0
+
+    def on_batches(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
+        return pd.Series(vincenty(lat1.to_numpy(), lon1.to_numpy(), lat2.to_numpy(), lon2.to_numpy()))
+
+    return vincenty, on_batches
 
-    dist = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step, finish)
-    return F.when(valid_point(lat1, lon1) & valid_point(lat2, lon2), dist)
+
+vincenty_km, _vincenty_batches = _vincenty_factory(WGS84_A_M, WGS84_B_M, WGS84_F, VINCENTY_STEPS)
+_vincenty_udf = F.pandas_udf(_vincenty_batches, DoubleType())
+
+
+def geodesic_km(
+    lat1: str | Column,
+    lon1: str | Column,
+    lat2: str | Column,
+    lon2: str | Column,
+) -> Column:
+    """Geodesic distance in km between two points; NULL when either point
+    is not valid (see ``valid_point``).
+
+    The iteration has no closed form, and as a Spark lambda it runs
+    interpreted with its shared terms recomputed many times over, so it runs
+    as an Arrow-batched pandas UDF over numpy arrays instead.
+    """
+    lat1, lon1, lat2, lon2 = col(lat1), col(lon1), col(lat2), col(lon2)
+    return F.when(
+        valid_point(lat1, lon1) & valid_point(lat2, lon2),
+        _vincenty_udf(lat1.cast("double"), lon1.cast("double"), lat2.cast("double"), lon2.cast("double")),
+    )
 
 
 def with_geodesic_km(
@@ -134,10 +144,9 @@ def with_geodesic_km(
     lat2: str | Column,
     lon2: str | Column,
     out: str,
-    steps: int = VINCENTY_STEPS,
 ) -> DataFrame:
     """Add column ``out``: geodesic distance in km between two points."""
-    return df.withColumn(out, geodesic_km(lat1, lon1, lat2, lon2, steps))
+    return df.withColumn(out, geodesic_km(lat1, lon1, lat2, lon2))
 
 
 def distance_to_center(
