@@ -165,8 +165,17 @@ def analytics_table(
     clock: dt.datetime | None = None,
 ) -> DataFrame:
     """The seventeen analytics columns for every valid feed row."""
+    rows = with_estimates(analytics_rows(feed), estimates, model_version)
+    rows = distance_to_center(rows)
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in ANALYTICS.fields])
+
+
+def analytics_rows(feed: DataFrame) -> DataFrame:
+    """The analytics columns that come from the feed alone, for every valid
+    row. Reports that use no model estimate or distance read these and skip
+    the join with the estimates, which is a shuffle of the whole feed."""
     rows = valid_listings(feed)
-    rows = rows.select(
+    return rows.select(
         *LISTING_COLUMNS,
         "bedrooms",
         "bathrooms",
@@ -176,9 +185,6 @@ def analytics_table(
         F.date_format(listing_date(), "yyyy-MM-dd").alias("listing_date"),
         bands.luxury_flag("price_millions").alias("is_luxury"),
     )
-    rows = with_estimates(rows, estimates, model_version)
-    rows = distance_to_center(rows)
-    return rows.select(*[F.col(f.name).cast(f.dataType) for f in ANALYTICS.fields])
 
 
 def optional_columns(df: DataFrame) -> DataFrame:

@@ -19,6 +19,10 @@ def _analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.analytics_table(_feed(spark, data_dir), read_table(spark, data_dir, "price_estimates"))
 
 
+def _listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.analytics_rows(_feed(spark, data_dir))
+
+
 def enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.enrich_listings(_feed(spark, data_dir))
 
@@ -116,7 +120,7 @@ def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.segment_summary(_analytics(spark, data_dir))
+    return reports.segment_summary(_listing_rows(spark, data_dir))
 
 
 def ordered_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,11 +136,11 @@ def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.location_summary(_analytics(spark, data_dir))
+    return reports.location_summary(_listing_rows(spark, data_dir))
 
 
 def type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.type_distribution(_analytics(spark, data_dir))
+    return reports.type_distribution(_listing_rows(spark, data_dir))
 
 
 def accuracy_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,19 +148,19 @@ def accuracy_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_counts(_analytics(spark, data_dir))
+    return reports.category_counts(_listing_rows(spark, data_dir))
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_rollup(_analytics(spark, data_dir))
+    return reports.category_rollup(_listing_rows(spark, data_dir))
 
 
 def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_trends(_analytics(spark, data_dir))
+    return reports.daily_trends(_listing_rows(spark, data_dir))
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.histogram(_analytics(spark, data_dir), "price_millions")
+    return reports.histogram(_listing_rows(spark, data_dir), "price_millions")
 
 
 def accuracy_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,15 +168,15 @@ def accuracy_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.price_box_stats(_analytics(spark, data_dir))
+    return reports.price_box_stats(_listing_rows(spark, data_dir))
 
 
 def unit_price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.unit_price_box_stats(_analytics(spark, data_dir))
+    return reports.unit_price_box_stats(_listing_rows(spark, data_dir))
 
 
 def price_box_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.price_box_stats_approx(_analytics(spark, data_dir))
+    return reports.price_box_stats_approx(_listing_rows(spark, data_dir))
 
 
 def prediction_range(spark: SparkSession, data_dir: str) -> DataFrame:
