@@ -210,7 +210,7 @@ def without_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     """
     shuffles = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(4 * shuffles, length // BLOCK_BYTES)
+    blocks = max(shuffles, length // BLOCK_BYTES)
     dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", "text")
     by_block = lambda frame: frame.groupBy("block")
     seeds = by_block(dealt).applyInArrow(_seeds(size, blocks), PACKED)
