@@ -20,7 +20,7 @@ from propcast.session import fresh_dir, read_table
 
 LONGEST = 16  # bits of the longest code
 STEP = 256  # ids between two noted bit positions
-BLOCK_TOKENS = 1 << 20  # ids after which a block ends; documents stay whole
+BLOCK_TOKENS = 1 << 18  # ids after which a block ends; documents stay whole
 PART_TOKENS = 1 << 24  # ids in a part, about
 PACKED = {"format": "parquet", "compression": "zstd"}
 

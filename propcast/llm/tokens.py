@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from propcast.llm.words import LOWER, SPACE, Texts, hash_spans, slices
 
-CACHED = 4_000_000  # distinct pieces that a worker remembers before it starts afresh
+CACHED = 500_000  # distinct pieces that a worker remembers before it starts afresh
 SLOTS = 1 << 21  # pieces that are found without a search
 
 # Classes of bytes between which both kinds of tokenizer cut: space, letter, digit, other.
