@@ -35,10 +35,10 @@ def valid_listings(df: DataFrame) -> DataFrame:
 
 
 def rejected_listings(df: DataFrame) -> DataFrame:
-    """Rows that fail validity, with ``reject_reason``: 'price' when the price
+    """Rows that fail validity, with ``reason``: 'price' when the price
     fails, else 'area'. Together with ``valid_listings`` this is the input."""
     return df.filter(~F.coalesce(is_valid_listing(), F.lit(False))).withColumn(
-        "reject_reason", F.when(~F.coalesce(price_ok(), F.lit(False)), "price").otherwise("area")
+        "reason", F.when(~F.coalesce(price_ok(), F.lit(False)), "price").otherwise("area")
     )
 
 
@@ -197,3 +197,26 @@ def optional_columns(df: DataFrame) -> DataFrame:
             for f in ANALYTICS.fields
         ]
     )
+
+
+def late_arrivals(feed: DataFrame) -> DataFrame:
+    """Per location and week (its Monday), how many rows landed more than a day after their listing time.
+
+    Counts whole timestamps in the two usual forms, read as UTC; rows with other
+    text have no listing time and are left out. Groups without late rows too.
+    """
+    stamp = F.col("listing_timestamp")
+    usual = stamp.rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z)\z")
+    listed = F.when(usual, F.concat(F.substring(stamp, 1, 10), F.lit("T"), F.substring(stamp, 12, 8), F.lit("Z")))
+    rows = feed.select("location", "arrived_at", F.try_to_timestamp(listed).alias("listed"), stamp).filter("listed IS NOT NULL")
+    delay = (F.unix_micros("arrived_at") - F.unix_micros("listed")) / 3.6e9
+    week = F.trunc(F.to_date(F.substring(stamp, 1, 10)), "week")
+    return (
+        rows.groupBy("location", week.alias("week"))
+        .agg(
+            F.count_if(delay > 24).alias("late_rows"),
+            F.count(F.lit(1)).alias("total_rows"),
+            F.max(delay).alias("max_delay_hours"),
+        )
+        .filter("late_rows > 0")
+    )

@@ -14,7 +14,9 @@ job finds exact order statistics with a distributed sort instead:
    map to (partition, row id) pairs, which are read back with a join against
    that small table, and the value is interpolated linearly.
 
-The sort is computed once: both uses read the same shuffle output.
+The sorted rows are written to the shared checkpoint folder once, and both uses
+read them there, so that partitions and row ids are the same for both whatever
+plan Spark chooses.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import settled
+
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
     """One row per group with at least one non-NULL value: the group keys and
@@ -36,6 +40,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
     )
+    ranked = settled(ranked)
     blocks = ranked.groupBy("_pid", *keys).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first")
     )

@@ -35,6 +35,10 @@ def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.rejected_listings(_feed(spark, data_dir))
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.late_arrivals(_feed(spark, data_dir))
+
+
 def segment_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.segment_prices(enrich_listings(spark, data_dir))
 

@@ -56,6 +56,14 @@ def fresh_dir(spark: SparkSession, kind: str) -> str:
     return work_dir(spark, "runs", f"{kind}-{uuid.uuid4().hex[:12]}")
 
 
+def settled(frame: DataFrame) -> DataFrame:
+    """The rows of a frame, computed once and kept in the shared checkpoint folder."""
+    spark = frame.sparkSession
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    return frame.checkpoint()
+
+
 def data_key(data_dir: str) -> str:
     """Short stable key of a data folder, used to name stored models."""
     return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]

@@ -28,7 +28,7 @@ def test_validity_and_rejects_cover_the_input(spark):
     valid = listings.valid_listings(df)
     rejected = listings.rejected_listings(df)
     assert [r.property_id for r in valid.collect()] == ["1"]
-    reasons = sorted((r.property_id, r.reject_reason) for r in rejected.collect())
+    reasons = sorted((r.property_id, r.reason) for r in rejected.collect())
     assert reasons == [("2", "price"), ("3", "price"), ("4", "area"), ("5", "price"), ("5", "price")]
     assert valid.count() + rejected.count() == df.count()
 
@@ -93,3 +93,26 @@ def test_optional_columns_fill_missing_with_typed_nulls(spark):
     assert "junk" not in out.columns
     assert out.schema["bedrooms"].dataType.simpleString() in ("int", "bigint")
     assert out.select(F.col("bedrooms").isNull()).first()[0]
+
+
+def test_late_arrivals_by_district_and_week(spark):
+    rows = [
+        ("A", "2024-03-10 08:00:00", "2024-03-12T20:00:00Z"),
+        ("A", "2024-03-09T08:00:00Z", "2024-03-10T08:00:00Z"),
+        ("A", "10/03/2024", "2024-05-01T00:00:00Z"),
+        ("A", "2024-02-31 08:00:00", "2024-05-01T00:00:00Z"),
+        ("B", "2024-03-10 08:00:00", "2024-03-10T09:00:00Z"),
+    ]
+    feed = spark.createDataFrame(rows, "location string, listing_timestamp string, a string")
+    feed = feed.withColumn("arrived_at", F.col("a").cast("timestamp"))
+    got = [tuple(map(str, r)) for r in listings.late_arrivals(feed).collect()]
+    assert got == [("A", "2024-03-04", "1", "2", "60.0")]
+
+
+def test_rejected_and_valid_listings_make_up_the_feed(spark, small_dir):
+    feed = spark.read.parquet(f"{small_dir}/listing_feed.parquet")
+    rejected = listings.rejected_listings(feed)
+    assert rejected.columns == [*feed.columns, "reason"]
+    parts = rejected.drop("reason").unionByName(listings.valid_listings(feed))
+    assert parts.count() == feed.count() and parts.exceptAll(feed).isEmpty()
+    assert {r.reason for r in rejected.select("reason").distinct().collect()} <= {"price", "area"}

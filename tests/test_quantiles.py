@@ -21,6 +21,21 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
             assert math.isclose(getattr(got[g], name), float(np.quantile(vals, p)), rel_tol=1e-12)
 
 
+def test_exact_quantiles_do_not_depend_on_the_plan(spark):
+    rows = [(f"g{i % 3}", float(i * 7919 % 1000)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    settings = {"spark.sql.exchange.reuse": "false", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        got = {r.g: r.med for r in exact_quantiles(df, ["g"], "v", {"med": 0.5}).collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert got == {g: float(np.median([v for k, v in rows if k == g])) for g in ("g0", "g1", "g2")}
+
+
 def test_box_stats_whiskers_and_outliers(spark):
     vals = [1.0, 2.0, 3.0, 4.0, 5.0, 100.0]
     df = spark.createDataFrame([("a", v) for v in vals], "k string, v double")
