@@ -5,15 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propcast.session import shared_root
-
-
-def settled(frame: DataFrame) -> DataFrame:
-    """The rows of a frame, computed once and kept in the cluster's shared checkpoint folder."""
-    spark = frame.sparkSession
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return frame.checkpoint()
+from propcast.session import settled
 
 
 def _towards_least(edges: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propcast.llm.components import components, settled
+from propcast.llm.components import components
 from propcast.llm.words import mix, shingle_sets, slices
-from propcast.session import read_table
+from propcast.session import read_table, settled
 
 BAND_GROWTH = 1.25  # ratio of the largest to the smallest set size in a band
 BLOCK_ROWS = 1000  # texts of a large family that are compared at a time with as many others

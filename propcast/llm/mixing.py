@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from propcast.llm.components import settled
-from propcast.session import read_table
+from propcast.session import read_table, settled
 
 BLOCKS = 4096  # blocks of documents that each source is dealt into
 SHARD_WORDS = 4_000_000  # words in an output shard, about

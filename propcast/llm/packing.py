@@ -10,9 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propcast.llm.components import settled
 from propcast.llm.tokens import token_ids
-from propcast.session import read_table
+from propcast.session import read_table, settled
 
 GROUP_PIECES = 20_000  # pieces packed by one task; the waste of a group is a few sequences
 

@@ -9,10 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propcast.llm.components import settled
 from propcast.llm.search import term_documents
 from propcast.llm.words import LOWER, hash_spans, mix, slices
-from propcast.session import read_table
+from propcast.session import read_table, settled
 
 NEAR = 8  # words on either side of personal data that can give it away
 SUPPORT = 3  # different contexts in which a word must stand by the same data

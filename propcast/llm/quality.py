@@ -7,9 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propcast.llm.components import settled
 from propcast.llm.words import LOWER, Texts, hash_spans, mix, slices, word_spans
-from propcast.session import read_table
+from propcast.session import read_table, settled
 
 SIZE = 5  # bytes of an n-gram
 BUCKETS = 1 << 18

@@ -7,9 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from propcast.llm.components import settled
 from propcast.llm.words import LOWER, Texts, hash_spans, slices, word_spans
-from propcast.session import read_table
+from propcast.session import read_table, settled
 
 K1, B = 1.2, 0.75
 TERMS = 12  # a document's most telling words stand for it as a query

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propcast.llm.components import settled
-from propcast.session import fresh_dir
+from propcast.session import fresh_dir, settled
 
 START, END, NEW_LINE = "<|im_start|>", "<|im_end|>", "<|n|>"
 
