@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import bands
 from ..functions.geo import distance_to_center
 from ..functions.text import is_number
 from ..schemas import ANALYTICS, LISTING_FIELDS
+from .joins import lookup_join
 
 LISTING_COLUMNS = [f.name for f in LISTING_FIELDS.fields]
 DEFAULT_MODEL_VERSION = "rf-2024.3"
@@ -42,22 +43,12 @@ def rejected_listings(df: DataFrame) -> DataFrame:
     )
 
 
-def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, rejects with a reason)."""
-    return valid_listings(df), rejected_listings(df)
-
-
 def unit_price(price: str = "price_millions", area: str = "area_sqm") -> Column:
     """VND per m²; NULL when an input is NULL or NaN or the area is 0."""
     p, a = F.col(price), F.col(area)
     return F.when(is_number(price) & is_number(area), F.try_divide(p * 1e6, a))
 
 
-def with_price_per_sqm(df: DataFrame, rounded: bool = True, out: str = "price_per_sqm") -> DataFrame:
-    value = unit_price()
-    return df.withColumn(out, F.round(value, 0) if rounded else value)
-
-
 def processing_time(df: DataFrame, clock: dt.datetime | None = None, out: str = "processed_timestamp") -> DataFrame:
     """Stamp rows with the batch's processing time, or with a fixed clock.
 
@@ -155,7 +146,7 @@ def with_estimates(
 ) -> DataFrame:
     """Attach the stored estimate of one model version and its accuracy."""
     best = latest_estimates(estimates, model_version).drop("model_version")
-    return valid.join(best, "property_id", "left").withColumn("prediction_accuracy", accuracy_pct())
+    return lookup_join(valid, best, ["property_id"]).withColumn("prediction_accuracy", accuracy_pct())
 
 
 def analytics_table(
@@ -220,3 +211,22 @@ def late_arrivals(feed: DataFrame) -> DataFrame:
         )
         .filter("late_rows > 0")
     )
+
+
+def price_history(feed: DataFrame) -> DataFrame:
+    """What each listing cost from when to when, and by how many percent each change was.
+
+    Repeats and publications of the same time are reduced to one price first, the greatest, so that only
+    one row for each landing of a listing reaches the window. The current price has no valid_to.
+    """
+    seen = valid_listings(feed).groupBy("property_id", "arrived_at").agg(F.max("price_millions").alias("price_millions"))
+    order = Window.partitionBy("property_id").orderBy("arrived_at")
+    price, before = F.col("price_millions"), F.col("_before")
+    periods = seen.withColumn("_before", F.lag("price_millions").over(order)).filter(before.isNull() | (before != price))
+    return periods.select(
+        "property_id",
+        "price_millions",
+        F.col("arrived_at").alias("valid_from"),
+        F.lead("arrived_at").over(order).alias("valid_to"),
+        (100 * (price - before) / before).alias("change_pct"),
+    )

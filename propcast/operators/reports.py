@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import bands
 from ..functions.text import is_number
 from . import listings
+from .joins import lookup_join
 
 
 def segment_price_totals(enriched: DataFrame) -> DataFrame:
@@ -312,7 +313,7 @@ def preview(rows: DataFrame, n: int = 10) -> DataFrame:
 def regression_rmse(valid: DataFrame, estimates: DataFrame) -> DataFrame:
     """RMSE of each stored model version against the listed prices."""
     best = listings.latest_estimates(estimates, model_version=None)
-    paired = valid.select("property_id", "price_millions").join(best, "property_id", "inner")
+    paired = lookup_join(valid, best, ["property_id"], "inner")
     agg = paired.groupBy("model_version").agg(
         F.count(F.lit(1)).alias("n"),
         F.sqrt(F.avg(F.pow(F.col("price_millions") - F.col("predicted_price"), 2))).alias("rmse"),
@@ -324,7 +325,7 @@ def regression_rmse(valid: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def accuracy_report(scored: DataFrame) -> DataFrame:
-    """Mean and sample standard deviation of accuracy per district."""
+    """Number of listings, mean and sample standard deviation of accuracy per district."""
     rows = scored.filter(F.col("location").isNotNull())
     return rows.groupBy("location").agg(
         F.count(F.lit(1)).alias("n"),

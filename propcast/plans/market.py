@@ -39,6 +39,10 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.late_arrivals(_feed(spark, data_dir))
 
 
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.price_history(_feed(spark, data_dir))
+
+
 def segment_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.segment_prices(enrich_listings(spark, data_dir))
 
@@ -110,7 +114,7 @@ def optional_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = listings.valid_listings(_feed(spark, data_dir)).select("property_id", "price_millions")
+    valid = listings.valid_listings(_feed(spark, data_dir))
     scored = listings.with_estimates(valid, read_table(spark, data_dir, "price_estimates"))
     return scored.select("property_id", "price_millions", "predicted_price", "prediction_accuracy")
 

@@ -116,3 +116,15 @@ def test_rejected_and_valid_listings_make_up_the_feed(spark, small_dir):
     parts = rejected.drop("reason").unionByName(listings.valid_listings(feed))
     assert parts.count() == feed.count() and parts.exceptAll(feed).isEmpty()
     assert {r.reason for r in rejected.select("reason").distinct().collect()} <= {"price", "area"}
+
+
+def test_price_history_has_a_period_for_each_price(spark):
+    days = [dt.datetime(2024, 1, d) for d in (1, 2, 3, 4)]
+    # Day 3 lands twice, once with a smaller price; the row without area is not valid.
+    rows = [("1", 10.0, days[0]), ("1", 10.0, days[1]), ("1", 8.0, days[2]), ("1", 7.0, days[2]), ("1", 10.0, days[3])]
+    feed = spark.createDataFrame(rows[::-1] + rows, "property_id string, price_millions double, arrived_at timestamp")
+    feed = feed.withColumn("area_sqm", F.lit(50.0)).unionByName(
+        feed.where("price_millions = 7").withColumn("price_millions", F.lit(99.0)).withColumn("area_sqm", F.lit(0.0))
+    )
+    got = [tuple(r)[1:] for r in listings.price_history(feed).orderBy("valid_from").collect()]
+    assert got == [(10.0, days[0], days[2], None), (8.0, days[2], days[3], -20.0), (10.0, days[3], None, 25.0)]
