@@ -68,11 +68,11 @@ def fit_price_regressor(
     return regressor_pipeline(features, seed).fit(rows)
 
 
-def regression_report(model: PipelineModel, split: DataFrame, features: Sequence[str]) -> DataFrame:
+def regression_report(model: PipelineModel, split: DataFrame) -> DataFrame:
     """n_train, n_test, test RMSE and the RMSE of predicting the training mean."""
     train_mean = split.filter(F.col("split") == "train").agg(F.avg("price_millions")).first()[0]
     test = split.filter(F.col("split") == "test")
-    scored = predict_prices(model, test, features)
+    scored = predict_prices(model, test)
     err = F.col("price_millions") - F.col("predicted_price")
     test_stats = scored.agg(
         F.sqrt(F.avg(err * err)).alias("rmse"),
@@ -87,10 +87,10 @@ def regression_report(model: PipelineModel, split: DataFrame, features: Sequence
     )
 
 
-def predict_prices(model: PipelineModel, rows: DataFrame, features: Sequence[str] = REGRESSOR_FEATURES) -> DataFrame:
-    """Add ``predicted_price``; rows missing a feature get NULL and stay."""
+def predict_prices(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add ``predicted_price``; rows missing a feature of the model get NULL and stay."""
     out = model.transform(rows)
-    pred = F.when(features_complete(features), F.col("prediction"))
+    pred = F.when(features_complete(model.stages[0].getInputCols()), F.col("prediction"))
     return out.withColumn("predicted_price", pred).drop("features", "prediction")
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import is_number
 from ..operators import listings, messages, models
-from ..session import data_key, path_exists, read_table, work_dir
+from ..operators.reports import accuracy_report
+from ..session import data_key, path_exists, read_table, settled, work_dir
 from .market import enrich_listings
 
 
@@ -41,7 +42,7 @@ def fit_price_model(
     spark: SparkSession, data_dir: str, features: Sequence[str] = models.REGRESSOR_FEATURES
 ) -> tuple[PipelineModel, DataFrame]:
     """Fit on the seeded training part; returns the model and the split rows."""
-    split = models.with_split(_listing_rows(spark, data_dir)).cache()
+    split = settled(models.with_split(_listing_rows(spark, data_dir)))
     model = models.fit_price_regressor(split.filter(F.col("split") == "train"), features)
     return model, split
 
@@ -55,7 +56,7 @@ def train_price_regressor(
     """
     model, split = fit_price_model(spark, data_dir, features)
     path = models.save_model(model, regressor_path(spark, data_dir))
-    report = models.regression_report(model, split, features)
+    report = models.regression_report(model, split)
     report.write.mode("overwrite").parquet(f"{path}-metrics")
     return spark.read.parquet(f"{path}-metrics")
 
@@ -69,7 +70,7 @@ def saved_regressor(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 def predict_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     model = saved_regressor(spark, data_dir)
-    rows = _listing_rows(spark, data_dir).select("property_id", "price_millions", "area_sqm")
+    rows = _listing_rows(spark, data_dir)
     scored = models.predict_prices(model, rows)
     return scored.withColumn("prediction_accuracy", listings.accuracy_pct()).select(
         "property_id", "price_millions", "area_sqm", "predicted_price", "prediction_accuracy"
@@ -81,7 +82,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     model, _ = fit_price_model(spark, data_dir)
     path = models.save_model(model, work_dir(spark, "models", f"roundtrip-{data_key(data_dir)}"))
     reloaded = models.load_model(path)
-    rows = _listing_rows(spark, data_dir).select("property_id", "area_sqm")
+    rows = _listing_rows(spark, data_dir).select("property_id", "area_sqm", "price_per_sqm")
     first = models.predict_prices(model, rows).withColumnRenamed("predicted_price", "prediction_saved")
     both = models.predict_prices(reloaded, first).withColumnRenamed("predicted_price", "prediction_reloaded")
     return both.select("property_id", "area_sqm", "prediction_saved", "prediction_reloaded")
@@ -97,18 +98,10 @@ def price_for_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _listing_rows(spark, data_dir).select("property_id", "price_millions", "area_sqm", "location")
-    model = saved_regressor(spark, data_dir)
+    """Train the price model, score all listings and report accuracy per district."""
+    model, rows = fit_price_model(spark, data_dir)
     scored = models.predict_prices(model, rows).withColumn("prediction_accuracy", listings.accuracy_pct())
-    return (
-        scored.filter(F.col("location").isNotNull())
-        .groupBy("location")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg("prediction_accuracy").alias("avg_accuracy"),
-            F.stddev_samp("prediction_accuracy").alias("accuracy_stddev"),
-        )
-    )
+    return accuracy_report(scored)
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +116,9 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_listing_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the segment classifier, save it, report per-label training recall."""
-    training = models.classifier_training_rows(
-        _decoded(spark, data_dir), read_table(spark, data_dir, "segment_labels")
-    ).cache()
+    training = settled(
+        models.classifier_training_rows(_decoded(spark, data_dir), read_table(spark, data_dir, "segment_labels"))
+    )
     model = models.fit_classifier(training)
     models.save_model(model, classifier_path(spark, data_dir))
     return models.training_recall(model, training).select("label", "label_index", "n_rows", "train_recall")

@@ -56,6 +56,11 @@ def publish_dashboard(
     return spark.read.parquet(summary_path)
 
 
+def summary_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboard's tables and read the stored summary back."""
+    return market_dashboard_publish(spark, data_dir)
+
+
 def market_dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "dashboard", data_key(data_dir))
     return publish_dashboard(

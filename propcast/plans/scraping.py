@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from ..functions import prices
 from ..operators import cleaning, features, messages, pages, spatial
-from ..session import read_table
+from ..session import fresh_dir, read_table
+from ..sources import topics
+
+FEATURE_TOPIC = "listing-features"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +138,22 @@ def links_to_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_feature_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.page_records(
+    """Publish the feature record of every resolved link to a new topic folder
+    and return the records that its messages hold."""
+    records = features.page_records(
         _pages(spark, data_dir), read_table(spark, data_dir, "gazetteer"), read_table(spark, data_dir, "pois")
     )
+    servers = f"{topics.FOLDER_PREFIX}{fresh_dir(spark, 'page-features')}"
+    topics.publish(messages.encode_rows(records), servers, FEATURE_TOPIC)
+    return messages.decode_rows(topics.read_topic(spark, servers, FEATURE_TOPIC), records.schema)
+
+
+def links_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.links_to_fetch(_pages(spark, data_dir))
+
+
+def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.rejected_messages(read_table(spark, data_dir, "feature_messages"))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,5 +163,3 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     good, _ = messages.assemble_features(decode_messages(spark, data_dir))
     return good
-
-

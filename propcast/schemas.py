@@ -146,8 +146,3 @@ CLASSIFIER_FEATURES = [
     "super_market_count",
     "super_market_avg_distance",
 ]
-
-
-def ddl(schema: StructType) -> str:
-    """DDL text of a schema, for readers that take a string."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -66,7 +65,7 @@ def settled(frame: DataFrame) -> DataFrame:
 
 def data_key(data_dir: str) -> str:
     """Short stable key of a data folder, used to name stored models."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

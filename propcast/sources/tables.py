@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,7 +19,7 @@ def try_read(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     try:
         df = spark.read.format(fmt).load(path)
         df.schema
-    except AnalysisException:
+    except (PySparkException, Py4JJavaError):
         return None
     return df
 
@@ -38,7 +39,7 @@ def first_nonempty(spark: SparkSession, candidates: Sequence[str], fmt: str = "p
             continue
         try:
             empty = df.isEmpty()
-        except Exception as exc:  # a file that lists but cannot be decoded
+        except (PySparkException, Py4JJavaError) as exc:  # a file that lists but cannot be decoded
             tried.append(f"{path}: {type(exc).__name__}")
             continue
         if empty:
