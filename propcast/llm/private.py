@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import string
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ DISCLOSURE = 0.75  # share of the data's information that a word may reveal
 
 KINDS = ("email", "ip", "card", "phone", "term")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
+LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -39,7 +42,7 @@ def emails(text: str) -> list[tuple[int, int]]:
     out, done, at = [], 0, text.find("@")
     while at >= 0:
         start = at
-        while start > done and LOCAL.match(text, start - 1, at):
+        while start > done and text[start - 1] in LOCAL:
             start -= 1
         domain = DOMAIN.match(text, at + 1)
         if domain and start < at:
@@ -72,11 +75,12 @@ def hashed(words: list[str]) -> np.ndarray:
 
 def contexts(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     """The words near each span, with the data they stand by and a hash of all of them together."""
-    out, covered = [], [(a, b) for _, a, b in spans]
+    out, covered = [], sorted((a, b) for _, a, b in spans)
+    starts, ends = [a for a, _ in covered], list(accumulate((b for _, b in covered), max))
     for _, start, end in spans:
         before = [m.span() for m in WORD.finditer(text, max(0, start - 40 * NEAR), start)][-NEAR:]
         after = [m.span() for m in WORD.finditer(text, end, min(len(text), end + 40 * NEAR))][:NEAR]
-        near = [s for s in before + after if all(s[1] <= a or s[0] >= b for a, b in covered)]
+        near = [(a, b) for a, b in before + after if not (i := bisect_left(starts, b)) or ends[i - 1] <= a]
         if near:
             terms = hashed([text[a:b] for a, b in near])
             data, place = int(hashed([text[start:end]])[0]), int(mix(terms.view(np.uint64)).sum().view(np.int64))
