@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from propcast.llm.search import pairings
 from propcast.session import read_table
 
 SAMPLE_ROWS = 10_000  # vectors that the codes are learned from
@@ -14,6 +15,7 @@ ROTATIONS = 4  # each gives a bit for every dimension
 LEAST_CODES = 256  # distinct codes that a shard finds for a query at least,
 SHARE = 20  # or one in so many of its codes if that is more
 SHARD_ROWS = 8192
+PART_QUERIES = 1 << 16  # queries that a shard answers at a time
 
 
 def learned_codes(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +115,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     zero or hold null or non-finite components take no part, nor do rows without vec_id. Shorter vectors
     count as filled up with zeros. Other columns are ignored.
 
-    Vectors are dealt into shards; each indexes its codes and answers all queries with its best k.
+    Vectors are dealt into shards; each indexes its codes and answers all queries, part by part, with its best k.
     Nearness is judged by codes first, so a neighbour can be missed; scores are exact.
     """
     odd = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
@@ -123,14 +125,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     rows, asked = usable(vectors), usable(queries)
     count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toArrow()
-    width = max(width or 1, asked.agg(F.max(F.size("vector"))).first()[0] or 1)
+    queries, longest = asked.agg(F.count("*"), F.max(F.size("vector"))).first()
+    width = max(width or 1, longest or 1)
     centre, turns = learned_codes(matrix(sample["vector"], width) if count else np.zeros((1, width)))
-    shards = count // SHARD_ROWS + 1
+    pairs = pairings(count // SHARD_ROWS + 1, queries // PART_QUERIES + 1)
     found = (
-        rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"))
-        .cogroup(
-            asked.withColumn("shard", F.explode(F.expr(f"sequence(0L, {shards - 1}L)"))).groupBy("shard")
-        )
+        pairs(rows, "id", "shard").cogroup(pairs(asked, "id", "part"))
         .applyInArrow(_search(centre, turns, k), "query_id long, vec_id long, score double")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propcast.llm.words import LOWER, Texts, hash_spans, slices, word_spans
@@ -13,6 +13,7 @@ from propcast.session import read_table, settled
 K1, B = 1.2, 0.75
 TERMS = 12  # a document's most telling words stand for it as a query
 SHARD_BYTES = 32 << 20  # text in a shard
+PART_TERMS = 1 << 20  # query terms that a shard answers at a time
 BLOCK = 64  # documents in a block of an index
 
 
@@ -55,7 +56,7 @@ def _lengths(batches):
 
 
 def _best(mean: float, k: int):
-    """Answer all queries from one shard."""
+    """Answer some of the queries from one shard."""
 
     def run(docs: pa.Table, asked: pa.Table) -> pa.Table:
         out = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]]
@@ -108,6 +109,19 @@ def _best(mean: float, k: int):
     return run
 
 
+def pairings(shards: int, parts: int):
+    """Deal rows into shards and queries into parts, so that each shard meets each part in a group of bounded size."""
+    counts = {"shard": shards, "part": parts}
+
+    def run(frame: DataFrame, key: str, side: str) -> GroupedData:
+        dealt = F.pmod(F.xxhash64(key), F.lit(counts[side])).alias(side)
+        other = next(c for c in counts if c != side)
+        every = F.explode(F.expr(f"sequence(0L, {counts[other] - 1}L)")).alias(other)
+        return frame.select("*", dealt, every).groupBy("shard", "part")
+
+    return run
+
+
 def similar_by_words(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The k documents with the largest BM25 score for each query text.
 
@@ -116,7 +130,7 @@ def similar_by_words(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFr
     of equal scores the smaller doc_id comes first. Documents without any of the words are no results,
     so an empty text finds nothing. Rows without doc_id take no part.
 
-    Each shard indexes its own documents. A block of them is scored only while the sum of its terms'
+    Each shard indexes its own documents and meets the queries part by part. A block of them is scored only while the sum of its terms'
     largest impacts can still reach the best k. Document frequencies and the mean length are those of
     all documents, so the merged result is exact.
     """
@@ -128,10 +142,9 @@ def similar_by_words(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFr
     telling = Window.partitionBy("query_id").orderBy(F.desc(F.col("times") * F.col("weight")), "term")
     asked = asked.withColumn("weight", rarity).withColumn("place", F.row_number().over(telling))
     asked = settled(asked.where(F.col("place") <= TERMS).select("query_id", "term", "weight"))
-    shards = length // SHARD_BYTES + 1
+    pairs = pairings(length // SHARD_BYTES + 1, asked.count() // PART_TERMS + 1)
     found = (
-        docs.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"))
-        .cogroup(asked.withColumn("shard", F.explode(F.expr(f"sequence(0L, {shards - 1}L)"))).groupBy("shard"))
+        pairs(docs, "doc_id", "shard").cogroup(pairs(asked, "query_id", "part"))
         .applyInArrow(_best(max(1.0, (words or 0) / max(1, rows or 0)), k), "query_id long, doc_id long, score double")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from propcast.llm import neighbours
 from propcast.llm.components import components
 from propcast.llm.neighbours import nearest_vectors
 from propcast.llm.quality import kth_largest, resampled
@@ -17,7 +19,10 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert got == {i: 1 for i in range(2, 201)} | {1000 + i: 1000 for i in range(1, 50)}
 
 
-def test_nearest_vectors_finds_the_true_neighbours(spark):
+@pytest.mark.parametrize("limits", [{}, {"SHARD_ROWS": 200, "PART_QUERIES": 7}])
+def test_nearest_vectors_finds_the_true_neighbours(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(neighbours, name, value)
     vectors = np.random.default_rng(2).normal(size=(600, 16)).tolist()
     rows = [(i, v) for i, v in enumerate(vectors)] + [(600, vectors[20]), (601, None), (602, [0.0] * 16)]
     rows += [(603, [None] * 16), (604, [float("nan")] * 16), (None, vectors[0])]

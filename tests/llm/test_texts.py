@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
+import random
 import re
 import struct
 import zlib
@@ -13,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from propcast.llm import search
 from propcast.llm.jaccard import similar_texts
 from propcast.llm.mixing import hypergeometric, mixed
 from propcast.llm.packing import packed_sequences
@@ -155,10 +158,11 @@ def test_personal_data_is_found_and_masked(spark, nothing):
         (3, None),
         (4, "@ +1 1.2.3 a@b"),
         (5, "1" * 50000 + "a" * 50000),
+        (6, "a" * 500000 + "@b.c"),
     ]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in personal_spans(frame).collect()}
-    assert spans == {1: [(0, 5, 27), (1, 32, 42)], 2: [(2, 5, 24), (3, 56, 73)], 3: [], 4: [], 5: []}
+    assert spans == {1: [(0, 5, 27), (1, 32, 42)], 2: [(2, 5, 24), (3, 56, 73)], 3: [], 4: [], 5: [], 6: [(0, 0, 500004)]}
     out = {r.doc_id: r.text for r in masked(frame).collect()}
     assert out[1] == "mail [EMAIL]. or [IP] not 10.0.0.256" and out[3] is None and out[4] == rows[3][1]
     assert masked(nothing).columns == nothing.columns
@@ -171,6 +175,35 @@ def test_words_that_give_data_away_are_masked(spark):
     assert out[0] == "in aaa wrote [TERM] [EMAIL] about kkk" and out[30] == "about wrote in number30"
 
 
+def test_a_long_list_of_personal_data(spark):
+    frame = spark.createDataFrame([(1, "me@example.org a " * 30000)], "doc_id long, text string")
+    spans = personal_spans(frame).first().spans
+    assert [s.start for s in spans if s.kind == 0] == list(range(0, 17 * 30000, 17))
+
+
+@pytest.mark.parametrize("limits", [{"SHARD_BYTES": 2000, "PART_TERMS": 30}, {"BLOCK": 4}])
+def test_search_equals_brute_force(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(search, name, value)
+    draw = random.Random(4)
+    words = {i: [f"w{int(draw.paretovariate(0.7)) % 90}" for _ in range(draw.randint(0, 12))] for i in range(400)}
+    held, mean = Counter(w for own in words.values() for w in set(own)), sum(map(len, words.values())) / 400
+    rarity = {w: math.log(1 + (400 - n + 0.5) / (n + 0.5)) for w, n in held.items()}
+
+    def score(query, doc):
+        norm = 1.2 * (0.25 + 0.75 * len(words[doc]) / mean)
+        return sum(rarity[w] * 2.2 * n / (n + norm) for w in set(words[query]) if (n := words[doc].count(w)))
+
+    frame = spark.createDataFrame([(i, " ".join(own)) for i, own in words.items()], "doc_id long, text string")
+    got = defaultdict(list)
+    for r in similar_by_words(frame, frame.where("doc_id % 10 = 0"), 5).orderBy("query_id", "rank").collect():
+        assert r.score == pytest.approx(score(r.query_id, r.doc_id))
+        got[r.query_id].append(r.score)
+    for query in range(0, 400, 10):
+        best = sorted((s for doc in words if (s := score(query, doc))), reverse=True)[:5]
+        assert got[query] == pytest.approx(best)
+
+
 def test_search_ranks_by_words(spark, docs):
     got = similar_by_words(docs, docs.where("doc_id = 56"), 3).orderBy("rank").collect()
     assert [r.doc_id for r in got][:2] == [56, 77] and got[0].score == got[1].score
