@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20  # text worked on at a time, so that memory doesn't follow the batch size
+SLICE_BYTES = 1 << 20  # text worked on at a time, so that memory doesn't follow the batch size
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
