@@ -124,15 +124,17 @@ def latest_estimates(estimates: DataFrame, model_version: str | None = DEFAULT_M
     """One usable estimate per (property_id, model_version): the latest by
     scored_at, ties by the greater price. NULL and NaN estimates never win.
 
-    This is an aggregation, not a window, so a listing scored very often is
-    combined map-side instead of landing whole in one task.
+    These are aggregations, not a window, so a listing scored very often is
+    combined map-side instead of landing whole in one task. Reducing each time
+    to one price first lets both of them hash instead of sort.
     """
     est = estimates.filter(is_number("predicted_price"))
     if model_version is not None:
         est = est.filter(F.col("model_version") == model_version)
-    return est.groupBy("property_id", "model_version").agg(
-        F.max_by("predicted_price", F.struct("scored_at", "predicted_price")).alias("predicted_price")
-    )
+    keys = ["property_id", "model_version"]
+    greatest = est.groupBy(*keys, "scored_at").agg(F.max("predicted_price").alias("predicted_price"))
+    time = F.coalesce(F.unix_micros("scored_at"), F.lit(-(1 << 63)))
+    return greatest.groupBy(*keys).agg(F.max_by("predicted_price", time).alias("predicted_price"))
 
 
 def accuracy_pct(price: str = "price_millions", predicted: str = "predicted_price") -> Column:

@@ -82,11 +82,11 @@ def record_count(feed: DataFrame) -> DataFrame:
     )
 
 
-def market_kpis(analytics: DataFrame, median: DataFrame | None = None) -> DataFrame:
+def market_kpis(analytics: DataFrame, priced: DataFrame | None = None) -> DataFrame:
     """Headline figures with the exact interpolated median price.
 
-    ``median`` may carry a precomputed one-row ``median_price``; by default
-    the distributed exact quantile job computes it.
+    ``priced`` may hold the same listings without model columns, so that the
+    median is taken before the join with the estimates.
     """
     from .quantiles import exact_quantiles
 
@@ -97,12 +97,8 @@ def market_kpis(analytics: DataFrame, median: DataFrame | None = None) -> DataFr
         F.count_if(F.col("is_luxury")).alias("luxury_count"),
         F.avg("prediction_accuracy").alias("avg_accuracy"),
     )
-    if median is None:
-        median = exact_quantiles(
-            analytics.select(F.lit(0).alias("_all"), "price_millions"), ["_all"], "price_millions", {"median_price": 0.5}
-        )
-    else:
-        median = median.withColumn("_all", F.lit(0))
+    prices = (analytics if priced is None else priced).select(F.lit(0).alias("_all"), "price_millions")
+    median = exact_quantiles(prices, ["_all"], "price_millions", {"median_price": 0.5})
     joined = base.withColumn("_all", F.lit(0)).join(median.select("_all", "median_price"), "_all", "left")
     return joined.select(
         "total_properties",

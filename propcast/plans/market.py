@@ -136,7 +136,7 @@ def ordered_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.market_kpis(_analytics(spark, data_dir))
+    return reports.market_kpis(_analytics(spark, data_dir), _listing_rows(spark, data_dir))
 
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
