@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propcast.llm.tokens import token_ids
+from propcast.llm.tokens import encoder, token_ids
 from propcast.session import read_table, settled
 
 GROUP_PIECES = 20_000  # pieces packed by one task; the waste of a group is a few sequences
@@ -35,6 +35,7 @@ def _cut_up(tokenizer: str, end: int, length: int):
             columns = [batch["doc_id"].take(pa.array(row, pa.int64())), pa.array(piece, pa.int32())]
             columns += [pa.array(x, pa.int64()) for x in (start, size, crc)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
+        encoder.cache_clear()  # workers live on, and later stages need the memory
 
     return run
 
