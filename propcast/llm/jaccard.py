@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propcast.llm.components import components
-from propcast.llm.words import mix, shingle_sets, slices
+from propcast.llm.words import count_up, mix, shingle_sets, slices
 from propcast.session import read_table, settled
 
 BAND_GROWTH = 1.25  # ratio of the largest to the smallest set size in a band
@@ -273,8 +273,3 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose runs of four words are the same to 85 percent."""
     return similar_texts(read_table(spark, data_dir, "documents"), 4, 85)
-
-
-def count_up(times: np.ndarray) -> np.ndarray:
-    """0, 1, ... n - 1 for each n of times, one after the other."""
-    return np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)

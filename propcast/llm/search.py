@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from propcast.llm.words import LOWER, Texts, hash_spans, slices, word_spans
+from propcast.llm.words import LOWER, Texts, count_up, hash_spans, slices, word_spans
 from propcast.session import read_table, settled
 
 K1, B = 1.2, 0.75
-TERMS = 12  # a document's most telling words stand for it as a query
 SHARD_BYTES = 32 << 20  # text in a shard
 PART_TERMS = 1 << 20  # query terms that a shard answers at a time
-BLOCK = 64  # documents in a block of an index
+BLOCK = 4096  # documents scored at a time
+OFTEN = 16  # words in more than one of so many documents of a block are multiplied as a dense matrix
+SUMS = 1 << 21  # scores and parts of them held at a time
 
 
 def terms_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -59,56 +61,73 @@ def _best(mean: float, k: int):
     """Answer some of the queries from one shard."""
 
     def run(docs: pa.Table, asked: pa.Table) -> pa.Table:
-        out = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]]
-        asked = asked.sort_by([("query_id", "ascending"), ("term", "ascending")])
-        wanted, sizes, found = np.unique(asked["term"].to_numpy()), [], []
-        for texts in slices(docs["text"]) if docs.num_rows and len(wanted) else ():
+        queries, weights = asked["query_id"].to_numpy(), pc.list_flatten(asked["weights"]).to_numpy()
+        wanted, own = np.unique(pc.list_flatten(asked["terms"]).to_numpy(), return_inverse=True)
+        first = np.r_[0, np.cumsum(pc.list_value_length(asked["terms"]).to_numpy())].astype(np.int64)
+        ids, sizes, found = docs["doc_id"].to_numpy(), [np.zeros(0, np.int64)], [np.zeros((3, 0), np.int64)]
+        for texts in slices(docs["text"]) if len(wanted) else ():
             owner, terms, counts, words = terms_of(texts)
             place = np.minimum(np.searchsorted(wanted, terms), len(wanted) - 1)
             hit = wanted[place] == terms
             sizes.append(words)
             found.append(np.stack([place[hit], owner[hit] + texts.first, counts[hit]]))
-        if not found:
-            return pa.table(dict(zip(("query_id", "doc_id", "score"), map(np.concatenate, out), strict=True)))
-        ids = docs["doc_id"].to_numpy()
         term, doc, times = np.concatenate(found, axis=1)
-        order = np.lexsort((doc, term))
-        term, doc, times = term[order], doc[order], times[order]
         impact = times * (K1 + 1) / (times + K1 * (1 - B + B * np.concatenate(sizes)[doc] / mean))
-        begins = np.searchsorted(term, np.arange(len(wanted) + 1))
-        # the largest impact of each term in each block of documents
-        opens = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (doc[1:] // BLOCK != doc[:-1] // BLOCK)][: len(term)])
-        tops = np.maximum.reduceat(impact, opens) if len(opens) else impact
-        top_block, top_begins = doc[opens] // BLOCK, np.searchsorted(term[opens], np.arange(len(wanted) + 1))
-        own, weights = np.searchsorted(wanted, asked["term"].to_numpy()), asked["weight"].to_numpy()
-        queries, first = np.unique(asked["query_id"].to_numpy(), return_index=True)
-        for query, a, b in zip(queries.tolist(), first, np.r_[first[1:], len(own)], strict=True):
-            bound = np.zeros(len(ids) // BLOCK + 1)
-            for t, w in zip(own[a:b], weights[a:b], strict=True):
-                bound[top_block[top_begins[t] : top_begins[t + 1]]] += w * tops[top_begins[t] : top_begins[t + 1]]
-            blocks = np.flatnonzero(bound)
-            blocks = blocks[np.argsort(-bound[blocks], kind="stable")]
-            scores, least, done = np.zeros(len(ids)), 0.0, 0
-            while done < len(blocks) and bound[blocks[done]] * (1 + 1e-9) >= least:
-                some = np.zeros(len(bound), bool)
-                some[blocks[done : done + max(8, done)]] = True
-                for t, w in zip(own[a:b], weights[a:b], strict=True):
-                    at = slice(begins[t], begins[t + 1])
-                    use = some[doc[at] // BLOCK]
-                    scores[doc[at][use]] += w * impact[at][use]
-                done += max(8, done)
-                hits = np.flatnonzero(scores)
-                if len(hits) >= k:
-                    least = np.partition(scores[hits], len(hits) - k)[len(hits) - k]
-            hits = np.flatnonzero(scores)
-            hits = hits[np.lexsort((ids[hits], -scores[hits]))][:k]
-            for x, y in zip(out, (np.full(len(hits), query), ids[hits], scores[hits]), strict=True):
-                x.append(y)
-        return pa.table(dict(zip(("query_id", "doc_id", "score"), map(np.concatenate, out), strict=True)))
+        out, least = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], np.zeros(len(queries))
+        for at in range(0, len(ids) if len(term) else 0, BLOCK):
+            x, y = np.searchsorted(doc, (at, at + BLOCK))
+            rows = min(BLOCK, len(ids) - at)
+            for q, d, score in _block(term[x:y], doc[x:y] - at, impact[x:y], rows, own, weights, first, least, k):
+                out.append((q, ids[d + at], score))
+        query, doc_id, score = (np.concatenate(x) for x in zip(*out, strict=True))
+        order = np.lexsort((doc_id, -score, query))
+        order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+        return pa.table({"query_id": queries[query[order]], "doc_id": doc_id[order], "score": score[order]})
 
     return run
 
 
+def _block(term, doc, impact, rows, own, weights, first, least, k):
+    """Query, document and score of all that can be among the best k, for some queries at a time.
+
+    Words that many documents hold are columns of a dense matrix, the others are added from their
+    postings. The order of such sums varies, so the best are summed again in the order of their words:
+    equal texts get equal scores. least has the k-th best score known so far for each query.
+    """
+    held = np.bincount(term, minlength=own.max() + 1)
+    begins, by_term, by_doc = np.cumsum(held) - held, np.argsort(term, kind="stable"), np.searchsorted(doc, np.arange(rows + 1))
+    common = np.flatnonzero(held * OFTEN > rows)
+    column = np.full(len(held), -1)
+    column[common] = np.arange(len(common))
+    dense, often = np.zeros((len(common), rows)), column[term] >= 0
+    dense[column[term[often]], doc[often]] = impact[often]
+    sums = np.r_[0, np.cumsum(np.where(column[own] < 0, held[own], 0))][first] + rows * np.arange(len(first))
+    weight, start = np.zeros(len(held)), 0
+    while start < len(least):
+        end = max(start + 1, int(np.searchsorted(sums, sums[start] + SUMS, "right")) - 1)
+        part, shape = slice(first[start], first[end]), (end - start, len(common))
+        t, w, q = own[part], weights[part], np.repeat(np.arange(end - start), np.diff(first[start : end + 1]))
+        often = column[t] >= 0
+        scores = np.bincount(q[often] * shape[1] + column[t[often]], w[often], shape[0] * shape[1]).reshape(shape) @ dense
+        t, w, q = t[~often], w[~often], q[~often]
+        posting = by_term[np.repeat(begins[t], held[t]) + count_up(held[t])]
+        cell = np.repeat(q * rows, held[t]) + doc[posting]
+        scores += np.bincount(cell, np.repeat(w, held[t]) * impact[posting], scores.size).reshape(scores.shape)
+        if rows >= k:
+            least[start:end] = np.maximum(least[start:end], np.partition(scores, rows - k, axis=1)[:, rows - k])
+        q, d = np.nonzero((scores > 0) & (scores >= least[start:end, None] * (1 - 1e-9)))
+        cuts = np.flatnonzero(np.r_[True, q[1:] != q[:-1], True][: len(q) + 1]) if len(q) else []
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            words = slice(first[start + q[a]], first[start + q[a] + 1])
+            np.add.at(weight, own[words], weights[words])
+            size = by_doc[d[a:b] + 1] - by_doc[d[a:b]]
+            posting = np.repeat(by_doc[d[a:b]], size) + count_up(size)
+            score = np.bincount(np.repeat(np.arange(b - a), size), weight[term[posting]] * impact[posting], b - a)
+            weight[own[words]] = 0
+            yield q[a:b] + start, d[a:b], score
+        start = end
+
+
 def pairings(shards: int, parts: int):
     """Deal rows into shards and queries into parts, so that each shard meets each part in a group of bounded size."""
     counts = {"shard": shards, "part": parts}
@@ -125,24 +144,22 @@ def pairings(shards: int, parts: int):
 def similar_by_words(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The k documents with the largest BM25 score for each query text.
 
-    Both frames have doc_id and text. A query is the TERMS words of its whole text with the largest
-    product of count and inverse document frequency. Returns query_id, rank from 1, doc_id and score;
-    of equal scores the smaller doc_id comes first. Documents without any of the words are no results,
-    so an empty text finds nothing. Rows without doc_id take no part.
+    Both frames have doc_id and text. A query is all distinct words of its whole text. Returns query_id,
+    rank from 1, doc_id and score; of equal scores the smaller doc_id comes first. Documents without any
+    of the words are no results, so an empty text finds nothing. Rows without doc_id take no part.
 
-    Each shard indexes its own documents and meets the queries part by part. A block of them is scored only while the sum of its terms'
-    largest impacts can still reach the best k. Document frequencies and the mean length are those of
-    all documents, so the merged result is exact.
+    Each shard indexes its own documents and meets the queries part by part. Document frequencies and the
+    mean length are those of all documents, so the merged result is exact.
     """
     docs, queries = (x.select("doc_id", "text").where("doc_id IS NOT NULL") for x in (docs, queries))
     rows, words = docs.mapInArrow(_lengths, "rows long, words long").agg(F.sum("rows"), F.sum("words")).first()
     length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rarity = F.log(1 + (F.lit(rows or 0) - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
     asked = queries.mapInArrow(_postings, "query_id long, term long, times long").join(term_documents(docs), "term")
-    telling = Window.partitionBy("query_id").orderBy(F.desc(F.col("times") * F.col("weight")), "term")
-    asked = asked.withColumn("weight", rarity).withColumn("place", F.row_number().over(telling))
-    asked = settled(asked.where(F.col("place") <= TERMS).select("query_id", "term", "weight"))
-    pairs = pairings(length // SHARD_BYTES + 1, asked.count() // PART_TERMS + 1)
+    words_of = asked.withColumn("weight", rarity).groupBy("query_id").agg(F.collect_list(F.struct("term", "weight")).alias("x"))
+    asked = settled(words_of.select("query_id", F.col("x.term").alias("terms"), F.col("x.weight").alias("weights")))
+    terms = asked.agg(F.sum(F.size("terms"))).first()[0] or 0
+    pairs = pairings(length // SHARD_BYTES + 1, terms // PART_TERMS + 1)
     found = (
         pairs(docs, "doc_id", "shard").cogroup(pairs(asked, "query_id", "part"))
         .applyInArrow(_best(max(1.0, (words or 0) / max(1, rows or 0)), k), "query_id long, doc_id long, score double")

@@ -186,7 +186,7 @@ def test_search_equals_brute_force(spark, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(search, name, value)
     draw = random.Random(4)
-    words = {i: [f"w{int(draw.paretovariate(0.7)) % 90}" for _ in range(draw.randint(0, 12))] for i in range(400)}
+    words = {i: [f"w{int(draw.paretovariate(0.7)) % 90}" for _ in range(draw.randint(0, 60))] for i in range(400)}
     held, mean = Counter(w for own in words.values() for w in set(own)), sum(map(len, words.values())) / 400
     rarity = {w: math.log(1 + (400 - n + 0.5) / (n + 0.5)) for w, n in held.items()}
 
