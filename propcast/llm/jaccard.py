@@ -17,11 +17,11 @@ MISS = 1e-12  # accepted probability of not meeting a similar set
 
 
 def band_limits(largest: int) -> np.ndarray:
-    """Set sizes at which bands begin; the last two limits are above the largest set."""
-    limits = [1]
-    while limits[-1] <= largest:
+    """Set sizes at which bands begin; the last two limits are above the largest set, and all are the same for any."""
+    limits = [1, 2]
+    while limits[-2] <= largest:
         limits.append(max(limits[-1] + 1, int(limits[-1] * BAND_GROWTH)))
-    return np.array([*limits, int(limits[-1] * BAND_GROWTH) + 1])
+    return np.array(limits)
 
 
 def missing(filled: np.ndarray, parts: np.ndarray, differing: np.ndarray) -> np.ndarray:

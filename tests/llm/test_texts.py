@@ -81,6 +81,13 @@ def test_similar_texts_equals_brute_force(docs):
     assert len(set(root.values())) < len(root) - 3
 
 
+def test_similar_texts_of_different_bands_and_partitions(spark):
+    words = "transform(sequence(1, 18 + id div 60), j -> concat('t', id % 60, 'w', j))"
+    frame = spark.range(0, 120, 1, 2).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    got = {(r.doc_id, r.n_shingles, r.component_id) for r in similar_texts(frame).collect()}
+    assert got == {(i, 14 + i // 60, i % 60) for i in range(120)}
+
+
 def test_without_repeats_equals_brute_force(docs):
     words = {i: WORD.findall(t) for i, t in texts(docs).items()}
     first = {}
