@@ -4,21 +4,20 @@ from __future__ import annotations
 
 import re
 import string
-from bisect import bisect_left
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propcast.llm.jaccard import similar_texts
 from propcast.llm.search import term_documents
-from propcast.llm.words import LOWER, hash_spans, mix, slices
+from propcast.llm.words import LOWER, Texts, hash_spans, slices, word_spans
 from propcast.session import read_table, settled
 
-NEAR = 8  # words on either side of personal data that can give it away
-SUPPORT = 3  # different contexts in which a word must stand by the same data
+COPIES = 70  # percent of distinct words that copies of a text share
 DISCLOSURE = 0.75  # share of the data's information that a word may reveal
+FILTER = 1 << 20  # places of the filter that words pass before they are joined
 
 KINDS = ("email", "ip", "card", "phone", "term")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -26,7 +25,6 @@ LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 MARKS = np.zeros(256, bool)  # bytes without which no pattern matches
 MARKS[[*range(0x30, 0x3A), 0x40]] = True
 
@@ -73,69 +71,92 @@ def hashed(words: list[str]) -> np.ndarray:
     return hash_spans(LOWER[np.frombuffer(b"".join(data), np.uint8)], np.r_[0, ends[:-1]], ends).view(np.int64)
 
 
-def contexts(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """The words near each span, with the data they stand by and a hash of all of them together."""
-    out, covered = [], sorted((a, b) for _, a, b in spans)
-    starts, ends = [a for a, _ in covered], list(accumulate((b for _, b in covered), max))
-    for _, start, end in spans:
-        before = [m.span() for m in WORD.finditer(text, max(0, start - 40 * NEAR), start)][-NEAR:]
-        after = [m.span() for m in WORD.finditer(text, end, min(len(text), end + 40 * NEAR))][:NEAR]
-        near = [(a, b) for a, b in before + after if not (i := bisect_left(starts, b)) or ends[i - 1] <= a]
-        if near:
-            terms = hashed([text[a:b] for a, b in near])
-            data, place = int(hashed([text[start:end]])[0]), int(mix(terms.view(np.uint64)).sum().view(np.int64))
-            out += [
-                {"data": data, "place": place, "term": t, "start": a, "end": b}
-                for t, (a, b) in zip(terms.tolist(), near, strict=True)
-            ]
-    return out
-
-
 SPAN = pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())])
-NEARBY = pa.struct([(c, pa.int64()) for c in ("data", "place", "term", "start", "end")])
 
 
 def _found(batches):
     for batch in batches:
-        spans, near = [[] for _ in range(batch.num_rows)], [[] for _ in range(batch.num_rows)]
+        spans, data, held = ([[] for _ in range(batch.num_rows)] for _ in range(3))
         for texts in slices(batch["text"]):
             marks = np.searchsorted(texts.offsets, np.flatnonzero(MARKS[texts.data]), "right") - 1
             for i in (np.unique(marks) + texts.first).tolist():
                 text = batch["text"][i].as_py()
                 if found := personal(text):
                     spans[i] = [dict(zip(("kind", "start", "end"), s, strict=True)) for s in found]
-                    near[i] = contexts(text, found)
-        columns = [batch["doc_id"], batch["key"], pa.array(spans, pa.list_(SPAN)), pa.array(near, pa.list_(NEARBY))]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "spans", "near"])
+                    data[i], held[i] = np.unique(hashed([text[a:b] for _, a, b in found])), text
+        columns = [pa.array(spans, pa.list_(SPAN)), pa.array(data, pa.list_(pa.int64())), pa.array([x or None for x in held], pa.string())]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], *columns], ["doc_id", "key", "spans", "data", "text"])
+
+
+def _words(wanted: np.ndarray):
+    """Words outside personal data, by hash, with their places in characters; only those whose hash falls on a True."""
+
+    def run(batches):
+        for batch in batches:
+            for texts in slices(batch["text"]):
+                data = LOWER[texts.data]
+                starts, ends, first = word_spans(Texts(data, texts.offsets, texts.first))
+                terms = hash_spans(data, starts, ends).view(np.int64)
+                owner = np.repeat(np.arange(len(texts)), np.diff(first))
+                chars = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
+                starts, ends = (chars[x] - chars[texts.offsets[owner]] for x in (starts, ends))
+                free = wanted[terms % len(wanted)]
+                marks = np.searchsorted(texts.offsets, np.flatnonzero(MARKS[texts.data]), "right") - 1
+                for i in np.intersect1d(marks, owner[free]).tolist():
+                    if found := sorted((a, b) for _, a, b in personal(batch["text"][i + texts.first].as_py())):
+                        opens, closes = np.array(found).T
+                        own = slice(first[i], first[i + 1])
+                        before = np.searchsorted(opens, ends[own])
+                        free[own] &= np.r_[0, np.maximum.accumulate(closes)][before] <= starts[own]
+                keys = batch["key"].take(pa.array(owner[free] + texts.first))
+                columns = [keys, *(pa.array(x[free]) for x in (terms, starts, ends))]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "term", "start", "end"])
+
+    return run
+
+
+PLACES = "key long, term long, start long, end long"
+
+
+def revealing_terms(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """(data, term): words that give away personal data, from what stands together in whole texts.
+
+    The chance of meeting the data in a text with the word is estimated from the other such texts, smoothed
+    by one text with the data's overall chance: a text alone is no evidence, as every word in it would be
+    equally telling. A word gives data away if this tells DISCLOSURE of the data's own information or more.
+    Copies of a text count once.
+    """
+    seen = rows.select("key", F.explode("data").alias("data")).distinct()
+    again = settled(seen.join(seen.groupBy("data").count().where("count > 1").select("data"), "data"))
+    held = settled(rows.join(again.select("key").distinct(), "key", "left_semi").select("key", "text").dropDuplicates(["key"]))
+    copies = similar_texts(held.withColumnRenamed("key", "doc_id"), 1, COPIES).select(F.col("doc_id").alias("key"), "component_id")
+    pairs = again.join(copies, "key")
+    alone = pairs.groupBy("data").agg(F.countDistinct("component_id").alias("times")).where("times > 1")
+    pairs = settled(pairs.join(alone, "data"))
+    terms = held.join(pairs.select("key").distinct(), "key", "left_semi").mapInArrow(_words(np.ones(1, bool)), PLACES).select("key", "term").distinct()
+    both = pairs.join(terms, "key").groupBy("data", "term", "times").agg(F.countDistinct("component_id").alias("both"))
+    total = F.lit(max(2, rows.count()))
+    prior = F.col("times") / total
+    chance = (F.col("both") - 1 + prior) / F.greatest("docs", "both")
+    told = both.where("both > 1").join(term_documents(docs), "term").where(F.log(chance / prior) >= -DISCLOSURE * F.log(prior))
+    return settled(told.select("data", "term"))
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
-    """Find personal data in all texts, and words next to it that give it away.
+    """Find personal data in all texts, and the words that give it away.
 
     Returns doc_id, key (a hash of doc_id and text) and spans for every row: kind (a place in KINDS), start
-    and end in characters, by kind and start. Null and empty texts have none.
-
-    A word gives data away if it stands by it in SUPPORT different contexts at least, and if their
-    pointwise mutual information, over all documents, is DISCLOSURE of the data's own information or
-    more: who knows the word then knows whose data it is. Copies of a passage are one context.
+    and end in characters, by kind and start. Null and empty texts have none. Words that give data away
+    (see revealing_terms) are found wherever they stand in texts with personal data.
     """
-    key = F.xxhash64("doc_id", "text").alias("key")
-    rows = settled(
-        docs.select("doc_id", key, "text").mapInArrow(
-            _found,
-            "doc_id long, key long, spans array<struct<kind:int,start:long,end:long>>,"
-            "near array<struct<data:long,place:long,term:long,start:long,end:long>>",
-        )
-    )
-    near = rows.select("key", F.explode("near").alias("x")).select("key", "x.*")
-    together = near.select("data", "place", "term").distinct().groupBy("data", "term").agg(F.count("*").alias("both"))
-    alone = near.select("data", "place").distinct().groupBy("data").agg(F.count("*").alias("times"))
-    likely = settled(together.where(F.col("both") >= SUPPORT).join(alone, "data"))
-    total = max(2, rows.count())
-    reveals = F.log(F.lit(total) * F.col("both") / (F.col("times") * F.greatest("docs", "both")))
-    told = likely.join(term_documents(docs), "term").where(reveals >= DISCLOSURE * F.log(F.lit(total) / F.col("times")))
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
+    kinds = "doc_id long, key long, spans array<struct<kind:int,start:long,end:long>>, data array<long>, text string"
+    rows = settled(texts.mapInArrow(_found, kinds))
+    told = revealing_terms(rows, docs).select("term").distinct()
+    wanted = np.zeros(FILTER, bool)
+    wanted[told.select(F.pmod("term", F.lit(len(wanted))).alias("at")).distinct().toArrow()["at"].to_numpy()] = True
     span = F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end")
-    more = near.join(told.select("data", "term"), ["data", "term"], "left_semi").groupBy("key").agg(
+    more = rows.where("text IS NOT NULL").select("key", "text").mapInArrow(_words(wanted), PLACES).join(told, "term", "left_semi").groupBy("key").agg(
         F.sort_array(F.collect_set(span)).alias("more")
     )
     spans = F.when(F.col("more").isNull(), F.col("spans")).otherwise(F.concat("spans", "more"))

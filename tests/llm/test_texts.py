@@ -182,6 +182,13 @@ def test_words_that_give_data_away_are_masked(spark):
     assert out[0] == "in aaa wrote [TERM] [EMAIL] about kkk" and out[30] == "about wrote in number30"
 
 
+def test_two_texts_are_enough_to_give_data_away(spark):
+    other = lambda i: " ".join(f"n{i}x{j}" for j in range(20))
+    rows = [(i, f"Zebulon {other(i)} x@example.org") for i in range(2)] + [(i, other(i)) for i in range(2, 60)]
+    out = {r.doc_id: r.text for r in masked(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {i: f"[TERM] {other(i)} [EMAIL]" if i < 2 else other(i) for i in range(60)}
+
+
 def test_a_long_list_of_personal_data(spark):
     frame = spark.createDataFrame([(1, "me@example.org a " * 30000)], "doc_id long, text string")
     spans = personal_spans(frame).first().spans
