@@ -147,7 +147,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, key (a hash of doc_id and text) and spans for every row: kind (a place in KINDS), start
     and end in characters, by kind and start. Null and empty texts have none. Words that give data away
-    (see revealing_terms) are found wherever they stand in texts with personal data.
+    (see revealing_terms) are found wherever they stand, also in texts without the data.
     """
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
     kinds = "doc_id long, key long, spans array<struct<kind:int,start:long,end:long>>, data array<long>, text string"
@@ -156,7 +156,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     wanted = np.zeros(FILTER, bool)
     wanted[told.select(F.pmod("term", F.lit(len(wanted))).alias("at")).distinct().toArrow()["at"].to_numpy()] = True
     span = F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end")
-    more = rows.where("text IS NOT NULL").select("key", "text").mapInArrow(_words(wanted), PLACES).join(told, "term", "left_semi").groupBy("key").agg(
+    more = texts.select("key", "text").mapInArrow(_words(wanted), PLACES).join(told, "term", "left_semi").groupBy("key").agg(
         F.sort_array(F.collect_set(span)).alias("more")
     )
     spans = F.when(F.col("more").isNull(), F.col("spans")).otherwise(F.concat("spans", "more"))

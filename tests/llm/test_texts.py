@@ -189,6 +189,14 @@ def test_two_texts_are_enough_to_give_data_away(spark):
     assert out == {i: f"[TERM] {other(i)} [EMAIL]" if i < 2 else other(i) for i in range(60)}
 
 
+def test_words_that_give_data_away_are_masked_in_all_texts(spark):
+    other = lambda i: " ".join(f"n{i}x{j}" for j in range(20))
+    rows = [(i, f"Zebulon x@example.org {other(i)}") for i in range(5)] + [(i, other(i)) for i in range(5, 90)]
+    rows.append((90, f"é {other(90)} zebulon y@example.org Zebulon"))
+    out = {r.doc_id: r.text for r in masked(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out[90] == f"é {other(90)} [TERM] [EMAIL] [TERM]" and out[50] == other(50)
+
+
 def test_a_long_list_of_personal_data(spark):
     frame = spark.createDataFrame([(1, "me@example.org a " * 30000)], "doc_id long, text string")
     spans = personal_spans(frame).first().spans
