@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\x0c\r"
 DELETE, INSERT, REROLE, UNFINISHED = 3, 2, 2, 1  # costs; a cut-off turn that stays costs UNFINISHED more
-RUN = 16  # turns aligned at a time
+RUN = 6  # turns aligned at a time
 LOST = "x"  # code of a turn that must go
 ROLES = {"s": "system", "u": "user", "a": "assistant"}
 REPAIRS = "conv_id {0}, cost long, audit string, turns array<struct<place:int,role:string>>"
