@@ -111,7 +111,7 @@ def _keyed(n: int, percent: int, buckets: int):
                 keys, owners = candidate_keys(*shingle_sets(texts, n), percent)
                 found.append((keys, ids[owners + texts.first]))
             keys, docs = (np.concatenate(x) for x in zip(*found, strict=True))
-            leads, follows = leaders(keys, docs)
+            leads, follows = joined(*leaders(keys, docs))
             keys, docs, _ = least_by_key(keys, docs)
             bucket = (keys % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
@@ -140,19 +140,30 @@ def least_by_key(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def leaders(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of the smallest doc with a key and another doc with that key."""
+    """Pairs of the smallest doc with a key and another doc with that key."""
     _, least, times = least_by_key(keys, docs)
-    docs = docs[np.lexsort((docs, keys))]
-    pairs = np.stack([np.repeat(least, times), docs], 1)
-    pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
-    return pairs[:, 0], pairs[:, 1]
+    docs, least = docs[np.lexsort((docs, keys))], np.repeat(least, times)
+    return least[docs != least], docs[docs != least]
+
+
+def joined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same connections with one pair for each doc but the smallest that it reaches, which is the pair's first."""
+    ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    (x, y), root = ends.reshape(2, -1), np.arange(len(ids))
+    while (root[x] != root[y]).any():
+        low, high = np.minimum(root[x], root[y]), np.maximum(root[x], root[y])
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root = root[root]
+    rest = np.flatnonzero(root != np.arange(len(ids)))
+    return ids[root[rest]], ids[rest]
 
 
 def _meet(table: pa.Table) -> pa.Table:
-    """Pairs of documents that have a key of this bucket in common."""
+    """Each document that has a key of this bucket in common with others, and the smallest that it reaches so."""
     keys, docs = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("docs", np.int64)))
     pairs = [np.frombuffer(x, np.int64).reshape(2, -1) for x in table["pairs"].to_pylist() if x]
-    a, b = np.concatenate([np.stack(leaders(keys, docs)), *pairs], axis=1)
+    a, b = joined(*np.concatenate([np.stack(leaders(keys, docs)), *pairs], axis=1))
     return pa.table({"a": a, "b": b})
 
 

@@ -11,12 +11,13 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from propcast.llm import search
-from propcast.llm.jaccard import similar_texts
+from propcast.llm.jaccard import joined, similar_texts
 from propcast.llm.mixing import hypergeometric, mixed
 from propcast.llm.packing import packed_sequences
 from propcast.llm.private import masked, personal_spans
@@ -88,6 +89,19 @@ def test_similar_texts_of_different_bands_and_partitions(spark):
     assert got == {(i, 14 + i // 60, i % 60) for i in range(120)}
 
 
+def test_joined_pairs_keep_all_connections():
+    rng = np.random.default_rng(7)
+    for n in (0, 1, 30, 400):
+        a, b = rng.integers(0, n + 5, (2, n))
+        least = {x: x for x in range(n + 5)}
+        for _ in range(n + 5):
+            for x, y in zip(a.tolist(), b.tolist(), strict=True):
+                least[x] = least[y] = min(least[x], least[y])
+        low, high = joined(a, b)
+        assert dict(zip(high.tolist(), low.tolist(), strict=True)) == {x: y for x, y in least.items() if x != y}
+        assert len(high) == len(set(high.tolist()))
+
+
 def test_without_repeats_equals_brute_force(docs):
     words = {i: WORD.findall(t) for i, t in texts(docs).items()}
     first = {}
