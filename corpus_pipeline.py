@@ -25,9 +25,16 @@ def select_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of similar texts. Rows without doc_id stay."""
-    copies = similar_texts(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first row of each group of similar texts, in the order of the table. Texts without words stay.
+
+    Rows are numbered and stored for that, so that several rows of one doc_id are told apart.
+    """
+    folder = fresh_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = similar_texts(rows.select(F.col("_row").alias("doc_id"), "text"))
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
