@@ -192,16 +192,21 @@ def optional_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def listed_at(c: str = "listing_timestamp") -> Column:
+    """The listing time of whole timestamps in the two usual forms, read as UTC; NULL for other text."""
+    stamp = F.col(c)
+    usual = stamp.rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z)\z")
+    text = F.concat(F.substring(stamp, 1, 10), F.lit("T"), F.substring(stamp, 12, 8), F.lit("Z"))
+    return F.try_to_timestamp(F.when(usual, text))
+
+
 def late_arrivals(feed: DataFrame) -> DataFrame:
     """Per location and week (its Monday), how many rows landed more than a day after their listing time.
 
-    Counts whole timestamps in the two usual forms, read as UTC; rows with other
-    text have no listing time and are left out. Groups without late rows too.
+    Rows without a listing time are left out. Groups without late rows too.
     """
     stamp = F.col("listing_timestamp")
-    usual = stamp.rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z)\z")
-    listed = F.when(usual, F.concat(F.substring(stamp, 1, 10), F.lit("T"), F.substring(stamp, 12, 8), F.lit("Z")))
-    rows = feed.select("location", "arrived_at", F.try_to_timestamp(listed).alias("listed"), stamp).filter("listed IS NOT NULL")
+    rows = feed.select("location", "arrived_at", listed_at().alias("listed"), stamp).filter("listed IS NOT NULL")
     delay = (F.unix_micros("arrived_at") - F.unix_micros("listed")) / 3.6e9
     week = F.trunc(F.to_date(F.substring(stamp, 1, 10)), "week")
     return (

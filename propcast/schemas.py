@@ -26,6 +26,17 @@ LISTING_FIELDS = StructType(
     ]
 )
 
+# A whole row of the listing feed: the fields above, room counts, and where and when the row landed.
+FEED_ROW = StructType(
+    [
+        *LISTING_FIELDS.fields,
+        StructField("bedrooms", IntegerType()),
+        StructField("bathrooms", IntegerType()),
+        StructField("source_file", StringType()),
+        StructField("arrived_at", TimestampType()),
+    ]
+)
+
 # Columns that enrichment adds to the eight listing fields.
 ENRICHED_EXTRA = StructType(
     [
