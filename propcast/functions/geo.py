@@ -8,13 +8,11 @@ steps, vectorized over Arrow batches.
 accurate to about 1e-8 relative within 5 km and 1e-6 within 50 km, and is
 used to pre-filter candidate pairs of the radius join before the exact
 distance is computed. It is a city-scale formula and is not meant for polar
-or antimeridian-crossing pairs.
+pairs.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -53,7 +51,7 @@ def local_km(lat1: str | Column, lon1: str | Column, lat2: str | Column, lon2: s
     lat1, lon1, lat2, lon2 = col(lat1), col(lon1), col(lat2), col(lon2)
     phi = F.radians((lat1 + lat2) / 2.0)
     dlat = F.radians(lat2 - lat1)
-    dlon = F.radians(lon2 - lon1)
+    dlon = F.radians(F.pmod(lon2 - lon1 + 180.0, F.lit(360.0)) - 180.0)
     w = 1.0 - WGS84_E2 * F.pow(F.sin(phi), 2)
     north = (1.0 - WGS84_E2) / F.pow(w, 1.5) * dlat
     east = F.cos(phi) / F.sqrt(w) * dlon
@@ -158,15 +156,3 @@ def distance_to_center(
 ) -> DataFrame:
     """Add the geodesic distance in km from each row's point to ``center``."""
     return with_geodesic_km(df, lat, lon, F.lit(center[0]), F.lit(center[1]), out)
-
-
-def lat_cell_deg(radius_km: float) -> float:
-    """Grid cell height in degrees so that points within the radius are at
-    most one cell apart (one degree of latitude is at least 110.57 km)."""
-    return radius_km / 110.57 * 1.01
-
-
-def lon_cell_deg(radius_km: float, max_abs_lat: float) -> float:
-    """Grid cell width in degrees at latitudes up to ``max_abs_lat``."""
-    lat = min(abs(max_abs_lat) + lat_cell_deg(radius_km), 89.0)
-    return radius_km / (111.32 * math.cos(math.radians(lat))) * 1.01

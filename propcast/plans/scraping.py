@@ -148,6 +148,12 @@ def page_feature_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.decode_rows(topics.read_topic(spark, servers, FEATURE_TOPIC), records.schema)
 
 
+def comparable_rents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rentals are cheap or dear for their neighbourhood?"""
+    raw = pages.latest_details(_pages(spark, data_dir))
+    return features.comparable_rents(raw, read_table(spark, data_dir, "gazetteer"))
+
+
 def links_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.links_to_fetch(_pages(spark, data_dir))
 

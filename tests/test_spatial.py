@@ -1,9 +1,11 @@
 import math
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from propcast.functions.geo import geodesic_km
-from propcast.operators import spatial
+from propcast.functions.geo import geodesic_km, vincenty_km
+from propcast.operators import features, grid, spatial
 
 
 def _haversine_km(a, b):
@@ -62,3 +64,41 @@ def test_amenity_stats_zero_when_nothing_near(spark):
     assert near.hospital_count == 2 and near.school_count == 0 and near.school_avg_distance == 0.0
     far = rows[(16.05, 108.2)]
     assert far.hospital_count == 0 and far.hospital_avg_distance == 0.0
+
+
+@pytest.mark.parametrize("radius", [5.0, 300.0])
+def test_radius_join_anywhere_on_the_globe(spark, radius):
+    """Near the date line and the poles, with longitudes beyond one turn, and one point far north of the others."""
+    rng, step = random.Random(8), radius / 111
+    centres = [(0.0, 180.0), (10.0, -180.0), (10.77, 106.7), (89.99, 0.0), (-89.9, 50.0), (79.9, 179.9), (60.0, 370.0), (83.0, -179.99)]
+    point = lambda lat, lon: (max(-90.0, min(90.0, lat + rng.uniform(-2, 2) * step)), lon + rng.uniform(-3, 3) * step + rng.choice([0, 360, -360]))
+    locations, pois = ([point(*c) for c in centres for _ in range(25)] for _ in range(2))
+    frame = spark.createDataFrame([(i, "a", "b", *p) for i, p in enumerate(pois)], "poi_id long, tag_key string, tag_value string, latitude double, longitude double")
+    got = spatial.radius_join(spark.createDataFrame(locations, "latitude double, longitude double"), frame, radius).collect()
+    want = [(*a, i) for a in locations for i, b in enumerate(pois) if vincenty_km(*a, *b) <= radius]
+    assert sorted((r.latitude, r.longitude, r.poi_id) for r in got) == sorted(want) and len(want) > 400
+
+
+def test_nearest_rows_equal_brute_force(spark):
+    rng = random.Random(9)
+    rows = [(f"u{i:03}", "xy"[i % 2], 10 + round(rng.random() ** 3 / 20, 3), 106.0, float(i)) for i in range(300)]
+    rows += [(f"v{i:03}", "x", 10.0, 106.0, float(i)) for i in range(40)] + [("w", "x", 10.2, 106.0, 1.0)]
+    frame = spark.createDataFrame(rows, "name string, kind string, latitude double, longitude double, value double")
+    got = {r.name: r.nearest for r in grid.with_nearest(frame, 4, 5.0, "kind", "name", "value").collect()}
+    for name, kind, lat, lon, _ in rows:
+        near = sorted((round(float(vincenty_km(lat, lon, r[2], r[3])), 9), r[0], r[4]) for r in rows if r[1] == kind and r[0] != name)
+        assert (got[name] or []) == [v for d, _, v in near if d <= 5][:4], name
+
+
+def test_comparable_rents(spark):
+    site = "https://nhadat.example/q1"
+    rows = [(f"{site}/{m}/x-id{i}", p, "10 m²", 10.0, 106.0 + i / 1000) for i, (m, p) in enumerate([("thue-can-ho", "1 triệu"), ("thue-can-ho", "2 triệu"), ("thue-can-ho", "6 triệu"), ("thue-nha", "1 triệu"), ("ban-nha", "1 triệu"), ("thue-can-ho", "N/A")])]
+    raw = spark.createDataFrame([(*r, "N/A") for r in rows], "url string, price string, square string, lat double, lon double, location string")
+    gazetteer = spark.createDataFrame([], "address_norm string, latitude double, longitude double")
+    got = {r.url[-1]: tuple(r)[1:] for r in features.comparable_rents(raw, gazetteer).collect()}
+    assert got == {
+        "0": ("thue-can-ho", 1e5, 2, 4e5, 0.25),
+        "1": ("thue-can-ho", 2e5, 2, 3.5e5, 2 / 3.5),
+        "2": ("thue-can-ho", 6e5, 2, 1.5e5, 4.0),
+        "3": ("thue-nha", 1e5, 0, None, None),
+    }
