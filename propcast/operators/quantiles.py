@@ -1,22 +1,11 @@
-"""Exact quantiles per group without holding a group in one task.
+"""Exact quantiles per group without sorting or storing the rows.
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group
-in memory, which fails when one group holds a large share of the rows. This
-job finds exact order statistics with a distributed sort instead:
-
-1. range-sort the (group, value) pairs across the cluster; a hot group spans
-   many partitions because the value is part of the sort key;
-2. number the rows inside each sorted partition (``monotonically_increasing_id``
-   holds the partition index in its upper bits and the row position below);
-3. per (partition, group) block, count the rows; a running sum over a group's
-   blocks (one row per partition it spans) gives each block's first rank;
-4. for every requested quantile, the two ranks around position p × (n − 1)
-   map to (partition, row id) pairs, which are read back with a join against
-   that small table, and the value is interpolated linearly.
-
-The sorted rows are written to the shared checkpoint folder once, and both uses
-read them there, so that partitions and row ids are the same for both whatever
-plan Spark chooses.
+in memory, which fails when one group holds a large share of the rows. Here a
+first pass counts each group and takes a sketch of its values, which tells
+between which two values each quantile lies. A second pass counts what is below
+these brackets and, value by value, what is inside, a small part of the rows. Both
+are aggregations that combine on the map side, so no group is ever held in one task.
 """
 
 from __future__ import annotations
@@ -28,80 +17,55 @@ from pyspark.sql import functions as F
 
 from ..session import settled
 
+ACCURACY = 10_000  # the sketch is off by at most one in so many ranks
+
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
     """One row per group with at least one non-NULL value: the group keys and
     one column per entry of ``probs`` (name -> probability), each the
     linearly interpolated quantile at position p × (n − 1) counted from 0."""
-    data = df.select(*[F.col(k) for k in keys], F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = data.orderBy(*[F.asc_nulls_first(k) for k in keys], F.asc("_v")).select(
-        *keys,
-        "_v",
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
-    ranked = settled(ranked)
-    blocks = ranked.groupBy("_pid", *keys).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first")
-    )
-    group = Window.partitionBy(*keys)
-    blocks = blocks.select(
-        "_pid",
-        *keys,
-        "_cnt",
-        "_first",
-        (F.sum("_cnt").over(group.orderBy("_pid")) - F.col("_cnt")).alias("_start"),
-        F.sum("_cnt").over(group).alias("_n"),
+    rows = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    margin = 2 / ACCURACY
+    while True:
+        found = settled(_in_brackets(rows, keys, probs, margin))
+        if margin >= 1 or found.filter(reduce(lambda a, b: a | b, (F.col(n).isNull() for n in probs))).isEmpty():
+            return found
+        margin *= 50  # a bracket missed its quantile
+
+
+def _in_brackets(rows: DataFrame, keys: list[str], probs: dict[str, float], margin: float) -> DataFrame:
+    """The quantiles, NULL where one isn't between the values at ``margin`` to either side of its place."""
+    ends = [min(max(p + side, 0.0), 1.0) for p in probs.values() for side in (-margin, margin)]
+    groups = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", ends, ACCURACY).alias("_ends"),
+        F.min("_v").alias("_min"),
+        F.max("_v").alias("_max"),
     )
-    names = list(probs)
-    targets = blocks.select(*keys, "_n").distinct()
-    targets = targets.select(
-        *keys,
-        "_n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).alias("q"),
-                        (F.lit(float(p)) * (F.col("_n") - 1)).alias("h"),
-                    )
-                    for name, p in probs.items()
-                ]
+    few = F.col("_n") * margin < 2  # neighbouring ranks are further apart than the margin
+    brackets = F.array(
+        *(
+            F.struct(
+                F.lit(name).alias("q"),
+                (F.lit(float(p)) * (F.col("_n") - 1)).alias("h"),
+                F.when(few | (p <= margin), F.col("_min")).otherwise(F.col("_ends")[2 * i]).alias("low"),
+                F.when(few | (p >= 1 - margin), F.col("_max")).otherwise(F.col("_ends")[2 * i + 1]).alias("high"),
             )
-        ).alias("_t"),
-    ).select(*keys, F.col("_t.q").alias("_q"), F.col("_t.h").alias("_h"))
-    targets = targets.select(
-        *keys,
-        "_q",
-        "_h",
-        F.explode(F.array_distinct(F.array(F.floor("_h").cast("long"), F.ceil("_h").cast("long")))).alias("_rank"),
-    )
-    t, b = targets.alias("t"), blocks.alias("b")
-    same_group = reduce(
-        lambda x, y: x & y, [F.col(f"t.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
-    ) if keys else F.lit(True)
-    located = t.join(
-        b,
-        same_group
-        & (F.col("t._rank") >= F.col("b._start"))
-        & (F.col("t._rank") < F.col("b._start") + F.col("b._cnt")),
-        "inner",
-    ).select(
-        *[F.col(f"t.{k}").alias(k) for k in keys],
-        F.col("t._q").alias("_q"),
-        F.col("t._h").alias("_h"),
-        F.col("t._rank").alias("_rank"),
-        F.col("b._pid").alias("_pid"),
-        (F.col("b._first") + F.col("t._rank") - F.col("b._start")).alias("_mid"),
+            for i, (name, p) in enumerate(probs.items())
+        )
     )
-    picked = located.join(ranked.select("_pid", "_mid", "_v"), ["_pid", "_mid"], "inner")
-    per_q = picked.groupBy(*keys, "_q", "_h").agg(
-        F.min_by("_v", "_rank").alias("_lo"), F.max_by("_v", "_rank").alias("_hi")
-    )
-    per_q = per_q.select(
-        *keys,
-        "_q",
-        (F.col("_lo") + (F.col("_h") - F.floor("_h")) * (F.col("_hi") - F.col("_lo"))).alias("_val"),
+    groups = groups.select(*(F.col(k).alias(f"_{k}") for k in keys), brackets.alias("_b"))
+    same = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys), F.lit(True))
+    due = F.filter("_b", lambda b: F.col("_v") <= b["high"])
+    seen = rows.join(groups, same).select(*keys, "_v", F.explode(due).alias("_b"))
+    inside = F.when(F.col("_v") >= F.col("_b.low"), F.col("_v"))
+    counts = seen.groupBy(*keys, F.col("_b.q").alias("_q"), F.col("_b.h").alias("_h"), inside.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+
+    upto = F.sum("_c").over(Window.partitionBy(*keys, "_q").orderBy(F.asc_nulls_first("_v")))
+    first = lambda rank: F.min(F.when(F.col("_upto") > rank, F.col("_v")))
+    missed = F.max(F.when(F.col("_v").isNull(), F.col("_upto")).otherwise(0)) > F.floor("_h")
+    lower, upper, part = first(F.floor("_h")), first(F.ceil("_h")), F.col("_h") - F.floor("_h")
+    each = counts.withColumn("_upto", upto).groupBy(*keys, "_q", "_h").agg(
+        F.when(~missed, lower + part * (upper - lower)).alias("_value")
     )
-    out = per_q.groupBy(*keys).pivot("_q", names).agg(F.first("_val"))
-    return out.select(*keys, *names)
+    return each.groupBy(*keys).agg(*(F.max(F.when(F.col("_q") == n, F.col("_value"))).alias(n) for n in probs))
