@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -195,3 +196,34 @@ def training_recall(model: PipelineModel, training: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.avg((F.col("prediction") == F.col("labelIndex")).cast("double")).alias("train_recall"),
     )
+
+
+def cross_validated(training: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
+    """The label of each training row beside the one predicted by a model that hasn't seen the row.
+
+    Rows are dealt into folds by a seeded hash of their url. ``training`` is read once for each fold.
+    """
+    fold = F.pmod(F.xxhash64(F.lit(seed), "url"), F.lit(folds))
+    predicted = []
+    for i in range(folds):
+        model = fit_classifier(training.filter(fold != i), seed)
+        unseen = training.filter(fold == i).withColumnRenamed("label", "actual")
+        predicted.append(score_classes(model, unseen).select(F.col("actual").alias("label"), "predicted_label"))
+    return reduce(DataFrame.unionByName, predicted)
+
+
+def precision_and_recall(predicted: DataFrame) -> DataFrame:
+    """Per label: its rows, the rows predicted as it, those that are both, and the shares of these."""
+    pairs = predicted.groupBy("label", "predicted_label").count()
+    right = F.when(F.col("label") == F.col("predicted_label"), F.col("count")).otherwise(0)
+    own = pairs.groupBy("label").agg(F.sum("count").alias("n_rows"), F.sum(right).alias("n_correct"))
+    named = pairs.groupBy(F.col("predicted_label").alias("label")).agg(F.sum("count").alias("n_predicted"))
+    n_predicted = F.coalesce("n_predicted", F.lit(0))
+    return own.join(named, "label", "left").select(
+        "label",
+        "n_rows",
+        n_predicted.alias("n_predicted"),
+        "n_correct",
+        F.try_divide("n_correct", n_predicted).alias("precision"),
+        (F.col("n_correct") / F.col("n_rows")).alias("recall"),
+    )

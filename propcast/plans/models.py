@@ -114,16 +114,25 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.index_labels(read_table(spark, data_dir, "segment_labels")).select("url", "label", "label_index")
 
 
-def train_listing_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the segment classifier, save it, report per-label training recall."""
-    training = settled(
+def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return settled(
         models.classifier_training_rows(_decoded(spark, data_dir), read_table(spark, data_dir, "segment_labels"))
     )
+
+
+def train_listing_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the segment classifier, save it, report per-label training recall."""
+    training = _training_rows(spark, data_dir)
     model = models.fit_classifier(training)
     models.save_model(model, classifier_path(spark, data_dir))
     return models.training_recall(model, training).select("label", "label_index", "n_rows", "train_recall")
 
 
+def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well does the segment classifier do on listings that it hasn't seen?"""
+    return models.precision_and_recall(models.cross_validated(_training_rows(spark, data_dir)))
+
+
 def saved_classifier(spark: SparkSession, data_dir: str) -> PipelineModel:
     path = classifier_path(spark, data_dir)
     if not path_exists(spark, f"{path}/metadata"):

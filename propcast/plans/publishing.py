@@ -50,10 +50,10 @@ def publish_dashboard(
     feed = tables.first_nonempty(spark, candidates)
     analytics = listings.analytics_table(feed, estimates)
     tables.overwrite_table(analytics, detail_path)
-    detail = tables.read_table_merged(spark, detail_path)
+    detail = tables.read_overwritten(spark, detail_path)
     detail.createOrReplaceTempView(ANALYTICS_VIEW)
     tables.overwrite_table(reports.summary_stats(detail), summary_path)
-    return spark.read.parquet(summary_path)
+    return tables.read_overwritten(spark, summary_path)
 
 
 def summary_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:

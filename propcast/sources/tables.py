@@ -3,6 +3,7 @@ written whole."""
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
@@ -49,12 +50,24 @@ def first_nonempty(spark: SparkSession, candidates: Sequence[str], fmt: str = "p
     raise NoUsableSource("no candidate table holds rows: " + "; ".join(tried))
 
 
-def overwrite_table(df: DataFrame, path: str, merge_schema: bool = True) -> None:
-    """Replace the whole content of the Parquet table at ``path``.
+def overwrite_table(df: DataFrame, path: str) -> None:
+    """Replace the whole content of the table at ``path``; read it with ``read_overwritten``.
 
-    Readers that pass ``mergeSchema`` see columns added by later writes.
+    Each write makes a folder of its own, which becomes the table with the marker
+    that Spark leaves there when all rows are written. Readers see the old table until then, also if the
+    write fails, and ``df`` may come from the table itself. Old folders stay.
     """
-    df.write.mode("overwrite").option("mergeSchema", str(merge_schema).lower()).parquet(path)
+    df.write.parquet(f"{path.rstrip('/')}/version={time.time_ns():020d}")
+
+
+def read_overwritten(spark: SparkSession, path: str) -> DataFrame:
+    """The last content that was wholly written to the table at ``path``."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    markers = hadoop.Path(f"{path.rstrip('/')}/version=*/_SUCCESS")
+    found = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(markers)
+    if not found:
+        raise NoUsableSource(f"{path}: never written")
+    return spark.read.parquet(max(x.getPath().getParent().toString() for x in found))
 
 
 def read_table_merged(spark: SparkSession, path: str) -> DataFrame:

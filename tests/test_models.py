@@ -1,8 +1,10 @@
 """Price models with one and two features train, reload and score."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from propcast.operators import models
+from propcast.operators.messages import MODEL_INPUTS
 
 
 @pytest.mark.parametrize("features", [("area_sqm",), ("area_sqm", "price_per_sqm")])
@@ -14,3 +16,15 @@ def test_price_model_scores_with_its_own_features(spark, tmp_path, features):
     scored = models.predict_prices(model, rows)
     assert scored.where("predicted_price IS NULL").count() == (4 if len(features) == 2 else 0)
     assert scored.selectExpr("avg(abs(predicted_price - price_millions))").first()[0] < 1
+
+
+def test_rows_are_predicted_by_models_that_have_not_seen_them(spark):
+    inputs = {name: (F.col("id") % 4 == 0).cast("double") for name in MODEL_INPUTS}
+    label = F.when(F.col("id") == 7, "odd").when(F.col("id") % 4 == 0, "dear").otherwise("cheap")
+    rows = spark.range(120).select(F.col("id").cast("string").alias("url"), label.alias("label"), "id").withColumns(inputs)
+    predicted = models.cross_validated(rows)
+    assert predicted.count() == 120
+    got = {r.label: tuple(r)[1:] for r in models.precision_and_recall(predicted).collect()}
+    assert got["dear"] == (30, 30, 30, 1.0, 1.0)
+    assert got["odd"] == (1, 0, 0, None, 0.0)  # no other row has this label
+    assert got["cheap"] == (89, 90, 89, 89 / 90, 1.0)

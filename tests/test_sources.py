@@ -1,6 +1,7 @@
 """The first usable table of several places, and joins on keys with very many rows."""
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from propcast.operators.joins import lookup_join
@@ -34,3 +35,16 @@ def test_lookup_join_deals_hot_and_missing_keys_over_tasks(spark):
             spark.conf.set(name, value)
     assert values == {None: 7999, 1: 4000, 2: 1}
     assert max(sizes) < 2 * 12_000 / 8
+
+
+def test_a_failed_overwrite_leaves_the_old_table(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    with pytest.raises(tables.NoUsableSource):
+        tables.read_overwritten(spark, path)
+    tables.overwrite_table(spark.range(5), path)
+    broken = F.when(F.col("id") == 99, F.raise_error(F.lit("broken on purpose"))).otherwise(F.col("id"))
+    with pytest.raises(PySparkException):
+        tables.overwrite_table(spark.range(0, 100, 1, 4).select(broken.cast("long").alias("id")), path)
+    assert tables.read_overwritten(spark, path).count() == 5
+    tables.overwrite_table(tables.read_overwritten(spark, path).withColumn("more", F.lit(1)), path)
+    assert tables.read_overwritten(spark, path).agg(F.sum("more")).first()[0] == 5
