@@ -71,19 +71,18 @@ def ratios(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(out).reshape(len(bad), -1), np.array([np.log(total[good] / total[k]) for k in bad])
 
 
-def _weighed(table: np.ndarray, common: np.ndarray):
-    """Add the log weight of each text: the least of its ratios to the kinds of bad text."""
+def _weigher(table: np.ndarray, common: np.ndarray):
+    """The log weight of each text: the least of its ratios to the kinds of bad text."""
 
-    def run(batches):
-        for batch in batches:
-            weights = np.zeros(batch.num_rows)
-            for texts in slices(batch["text"]) if len(common) else ():
-                buckets, owner = _features(texts)
-                sums = [np.bincount(owner, row[buckets], len(texts)) + c for row, c in zip(table, common, strict=True)]
-                weights[texts.first : texts.first + len(texts)] = np.min(sums, axis=0)
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(weights)], ["row", "log_weight"])
+    def weigh(texts: pa.Array) -> pa.Array:
+        weights = np.zeros(len(texts))
+        for part in slices(texts) if len(common) else ():
+            buckets, owner = _features(part)
+            sums = [np.bincount(owner, row[buckets], len(part)) + c for row, c in zip(table, common, strict=True)]
+            weights[part.first : part.first + len(part)] = np.min(sums, axis=0)
+        return pa.array(weights)
 
-    return run
+    return F.arrow_udf(weigh, "double").asNondeterministic()  # so that it runs once a row
 
 
 def kth_largest(frame: DataFrame, column: str, k: int) -> float:
@@ -124,9 +123,8 @@ def resampled(docs: DataFrame, labels: DataFrame, seed: int = 1) -> tuple[DataFr
     counts, found = np.zeros((5, BUCKETS), np.int64), counted.groupBy("bucket").agg(*map(F.sum, "abcde")).toArrow()
     counts[:, found[0].to_numpy()] = [found[i + 1].to_numpy() for i in range(5)]
 
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    kept = rows.select("row").schema["row"].dataType.simpleString()
-    weighed = rows.mapInArrow(_weighed(*ratios(counts)), f"row {kept}, log_weight double")
+    weigh = _weigher(*ratios(counts))
+    weighed = docs.select(F.struct("*").alias("row"), weigh("text").alias("log_weight"))
     chance = (F.pmod(F.xxhash64("row.doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weighed = weighed.withColumn("key", F.col("log_weight") - NOISE * F.log(-F.log(chance)))
     keys = settled(weighed.select("log_weight", "key"))
