@@ -69,3 +69,17 @@ def _in_brackets(rows: DataFrame, keys: list[str], probs: dict[str, float], marg
         F.when(~missed, lower + part * (upper - lower)).alias("_value")
     )
     return each.groupBy(*keys).agg(*(F.max(F.when(F.col("_q") == n, F.col("_value"))).alias(n) for n in probs))
+
+
+def counted_medians(df: DataFrame, keys: list[str], value: str, out: str, times: str | None = None) -> DataFrame:
+    """The exact median of each group, for values that repeat much or groups that are small.
+
+    Rows count ``times`` times. Equal values are counted before they meet in a window, which is all that a
+    group's task has to sort. Groups with very many different values are better served by ``exact_quantiles``.
+    """
+    counts = df.groupBy(*keys, value).agg(F.sum(times or F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*keys)
+    counts = counts.withColumn("_upto", F.sum("_c").over(group.orderBy(value))).withColumn("_n", F.sum("_c").over(group))
+    at = lambda rank: F.min(F.when(F.col("_upto") > rank, F.col(value)))
+    middle = (at(F.floor((F.col("_n") - 1) / 2)) + at(F.floor(F.col("_n") / 2))) / 2
+    return counts.groupBy(*keys).agg(middle.alias(out))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ..functions import bands
 from ..functions.geo import distance_to_center as add_center_distance
-from ..operators import listings, reports
+from ..operators import homes, listings, names, reports, trends
 from ..session import read_table
+from ..streaming.changes import current_listings
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,26 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.price_history(_feed(spark, data_dir))
 
 
+def conform_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed row with one standard spelling of its district and type."""
+    return names.conform_listings(_feed(spark, data_dir))
+
+
+def like_for_like_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How did prices of the same listings change from month to month?"""
+    return trends.like_for_like_prices(_feed(spark, data_dir))
+
+
+def backtest_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good was each price model, month by month, on what it knew then?"""
+    return trends.backtest_estimates(_feed(spark, data_dir), read_table(spark, data_dir, "price_estimates"))
+
+
+def same_home_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which current listings advertise the same home?"""
+    return homes.same_home_listings(current_listings(_feed(spark, data_dir)))
+
+
 def segment_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.segment_prices(enrich_listings(spark, data_dir))
 
