@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propcast.llm.components import components
 from propcast.llm.words import count_up, mix, shingle_sets, slices
+from propcast.operators.components import components
 from propcast.session import read_table, settled
 
 BAND_GROWTH = 1.25  # ratio of the largest to the smallest set size in a band

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from propcast.llm import neighbours
-from propcast.llm.components import components
 from propcast.llm.neighbours import nearest_vectors
 from propcast.llm.quality import kth_largest, resampled
 from propcast.llm.threads import conversation_digests, formatted_threads, turns_of
+from propcast.operators.components import components
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
