@@ -44,12 +44,12 @@ def sum_of_squares(sizes: list[int], capacity: int) -> tuple[np.ndarray, np.ndar
     """Bin and offset of each item, from the largest to the smallest.
 
     An item goes where the sum, over all gaps, of the squared number of open bins with that gap
-    becomes smallest. This keeps bins of all gaps at hand, so that nearly all get filled.
+    becomes smallest. This keeps bins of all gaps at hand, so that nearly all get filled. A new bin is
+    opened only if the item fits in none.
     """
     bins, offsets = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
     count = np.zeros(capacity + 1)  # open bins by gap
     closed = np.full(capacity + 1, np.inf)  # 0 where there is a bin with that gap
-    closed[capacity] = 0
     by_gap: list[list[int]] = [[] for _ in range(capacity + 1)]
     used = 0
     for i in np.argsort(-np.asarray(sizes), kind="stable").tolist():
@@ -61,14 +61,13 @@ def sum_of_squares(sizes: list[int], capacity: int) -> tuple[np.ndarray, np.ndar
             if not by_gap[gap]:
                 closed[gap] = np.inf
         else:
-            place, used = used, used + 1
+            place, gap, used = used, capacity, used + 1
         bins[i], offsets[i] = place, capacity - gap
         left = gap - size
         if left:
             by_gap[left].append(place)
             count[left] += 1
             closed[left] = 0
-        closed[capacity] = 0
     return bins, offsets
 
 
