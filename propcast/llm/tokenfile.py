@@ -12,7 +12,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propcast.llm.tokens import token_ids
@@ -175,16 +175,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 1) -> No
     lengths = code_lengths(counts)
     spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").write.save(f"{path}/code", **PACKED)
 
-    parts = int(counts.sum()) // PART_TOKENS + 1
-    bounds = ids.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5])).first()[0] or []
-    part = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda x: x < F.coalesce("doc_id", F.lit(-(1 << 63)))))
     (
-        ids.withColumn("part", part)
-        .repartition(parts, "part")
-        .sortWithinPartitions("part", "doc_id")
+        ids.repartitionByRange(int(counts.sum()) // PART_TOKENS + 1, "doc_id")
+        .sortWithinPartitions("doc_id")
+        .withColumn("part", F.spark_partition_id())
         .mapInArrow(_blocks(lengths), "part int, before long, docs array<long>, counts array<long>, data binary, marks binary")
         .write.save(f"{path}/blocks", **PACKED | {"compression": "none"})
     )
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(raw)  # made above, and of no use any more
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def _read(lengths: np.ndarray):
@@ -195,10 +194,10 @@ def _read(lengths: np.ndarray):
                 ids = decoded(row["data"], row["marks"], sum(row["counts"]), order, lengths)
                 ends = np.cumsum(row["counts"])
                 texts = [x.astype("<u4").tobytes() for x in np.split(ids, ends[:-1])]
-                columns = [[row["part"]] * len(texts), row["docs"], row["before"] + ends - row["counts"], texts]
-                kinds = [pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+                columns = [row["docs"], row["before"] + ends - row["counts"], texts]
+                kinds = [pa.int64(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["part", "doc_id", "start", "ids"]
+                    [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "start", "ids"]
                 )
 
     return run
@@ -208,15 +207,13 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a token file: doc_id, start (ids of all documents before it) and ids, 32-bit little-endian."""
     lengths = np.frombuffer(spark.read.parquet(f"{path}/code").first()[0], np.uint8)
     blocks = spark.read.parquet(f"{path}/blocks")
-    sizes = blocks.groupBy("part").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)))
-    first, total = {}, 0
-    for part, size in sorted(map(tuple, sizes.collect())):  # one row for each part
-        first[part], total = total, total + size
-    docs = blocks.mapInArrow(_read(lengths), "part int, doc_id long, start long, ids binary")
-    if not first:
-        return docs.drop("part")
-    firsts = F.create_map(*(F.lit(x) for pair in first.items() for x in pair))
-    return docs.select("doc_id", (F.col("start") + firsts[F.col("part")]).alias("start"), "ids")
+    size = F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = blocks.groupBy("part").agg(F.sum(size).alias("size")).select(  # two numbers for each part
+        "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("first")
+    )
+    placed = blocks.join(F.broadcast(parts), "part").withColumn("before", F.col("before") + F.col("first"))
+    return placed.drop("part", "first").mapInArrow(_read(lengths), "doc_id long, start long, ids binary")
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
