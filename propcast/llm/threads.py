@@ -34,13 +34,32 @@ def in_order(conversations: DataFrame) -> DataFrame:
     return rows.select(F.col("conv_id").alias("tree_id"), "message_id", parent.alias("parent_id"), "role", "text", F.lit(0.0).alias("score"))
 
 
+def _circle_roots(step: DataFrame, links: DataFrame, steps: int) -> DataFrame:
+    """The smallest message of each circle of replies.
+
+    step links messages to ancestors further up than any tree is high, so these lie on circles.
+    """
+    ring = step.select("tree", F.col("above").alias("message")).distinct().join(links, ["tree", "message"])
+    ring = settled(ring.withColumn("least", F.least("message", "above")))
+    for _ in range(steps):
+        ahead = ring.select("tree", F.col("message").alias("above"), F.col("above").alias("top"), F.col("least").alias("other"))
+        ring = settled(ring.join(ahead, ["tree", "above"]).select("tree", "message", F.col("top").alias("above"), F.least("least", "other").alias("least")))
+    return ring.where("message = least").select("tree", "message")
+
+
 def branches(messages: DataFrame) -> DataFrame:
     """Every path from a root to a leaf, as rows tree, leaf, message and up, the number of steps from the leaf.
 
     Self-joins find each message's ancestor 1, 2, 4, ... steps up. From the leaves the same tables,
     read backwards, give all ancestors. So a thread of n turns takes about log2(n) joins each way.
+    Where replies go round in a circle, its smallest message counts as a root.
     """
     links = messages.select("tree", F.col("message_id").alias("message"), F.col("parent_id").alias("above"))
+    return _paths(links, links.groupBy("tree").count().agg(F.max("count")).first()[0] or 0)
+
+
+def _paths(links: DataFrame, most: int) -> DataFrame:
+    """The branches of links from messages to those above them; no tree has more than so many messages."""
     parents = links.select("tree", F.col("above").alias("message")).distinct()
     paths = links.join(parents, ["tree", "message"], "left_anti").select(
         "tree", F.col("message").alias("leaf"), "message", F.lit(0).cast("long").alias("up")
@@ -48,6 +67,10 @@ def branches(messages: DataFrame) -> DataFrame:
     ladder = [settled(links.where("above IS NOT NULL").join(links.select("tree", F.col("message").alias("above")), ["tree", "above"], "left_semi"))]
     while not ladder[-1].isEmpty():
         step = ladder[-1]
+        if 1 << (len(ladder) - 1) >= most:
+            roots = _circle_roots(step, links, len(ladder)).withColumn("root", F.lit(True))
+            above = F.when(F.col("root").isNull(), F.col("above")).alias("above")
+            return _paths(settled(links.join(roots, ["tree", "message"], "left").select("tree", "message", above)), most)
         further = step.select("tree", F.col("message").alias("above"), F.col("above").alias("top"))
         ladder.append(settled(step.join(further, ["tree", "above"]).select("tree", "message", F.col("top").alias("above"))))
     for i in reversed(range(len(ladder) - 1)):
@@ -64,13 +87,14 @@ def formatted_threads(messages: DataFrame, keep: int = 1) -> DataFrame:
     messages has tree_id, message_id (unique in its tree), parent_id (null for a root), role, text and
     score. Branches are ranked by the sum of their scores, the smaller leaf id first where equal, and the
     first keep ones are formatted. Null texts, roles and scores count as empty and 0; rows without tree_id
-    are one tree. Replies to a message that isn't there begin a branch of their own.
+    are one tree. Replies to a message that isn't there begin a branch of their own. Where replies go round in a
+    circle, its smallest message counts as a root. Other columns are ignored.
 
     Returns tree_id, leaf, formatted and loss: start (from 0) and length, in characters, of each text of
     an assistant, the parts that a model is trained on.
     """
     tree = F.coalesce(F.col("tree_id").cast("string"), F.lit("")).alias("tree")
-    rows = messages.select("*", tree)
+    rows = messages.select(tree, "tree_id", "message_id", "parent_id", "role", "text", "score")
     turn = F.concat(
         F.lit(START),
         F.replace(escaped(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit(NEW_LINE)),
