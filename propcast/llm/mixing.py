@@ -83,14 +83,10 @@ def shard_ends(sources: DataFrame, depth: int, seed: int) -> DataFrame:
             F.struct((F.col("node") * 2 + 1).alias("node"), right.alias("quotas")),
         )
         nodes = nodes.select("keys", F.explode(halves).alias("half")).select("keys", "half.*")
-    shares = nodes.select("node", F.explode(F.arrays_zip("keys", "quotas")).alias("x"))
-    shares = shares.groupBy(F.col("x.keys").alias("key")).agg(
-        F.sort_array(F.collect_list(F.struct("node", F.col("x.quotas").alias("n")))).alias("shares")
-    )
-    ends = F.transform(
-        "shares", lambda _, i: F.aggregate(F.slice("shares", 1, i + 1), F.lit(0).cast("long"), lambda a, s: a + s["n"])
-    )
-    return shares.select("key", ends.alias("ends"))
+    shares = nodes.select("node", F.explode(F.arrays_zip("keys", "quotas")).alias("x")).select("node", "x.*")
+    so_far = F.sum("quotas").over(Window.partitionBy("keys").orderBy("node"))
+    ends = shares.select(F.col("keys").alias("key"), so_far.alias("end"))
+    return ends.groupBy("key").agg(F.sort_array(F.collect_list("end")).alias("ends"))  # they never fall
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
@@ -153,15 +149,19 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3,
     )
     total = sources.agg(F.sum("goal")).first()[0] or 0
     depth = (int(total) // SHARD_WORDS).bit_length()
+    turn = lambda i: i * F.col("blocks") + F.col("position")
+    shards = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("rounds")), lambda i: F.size(F.filter("ends", lambda e: e <= turn(i)))
+    )
     plan = ordered.join(shard_ends(quotas, depth, seed), "key").select(
-        "key", "block", "position", "before", "blocks", "rounds", "rest", "ends"
+        "key", "block", "before", "rounds", "rest", shards.alias("shards")
     )
 
     within = Window.partitionBy("key", "block").orderBy(F.xxhash64("row.doc_id", F.lit(seed + 1)), "row.doc_id", "size")
     earlier = F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("before") - F.col("earlier")))
     draw = lambda i: F.struct(
-        F.size(F.filter("ends", lambda e: e <= i * F.col("blocks") + F.col("position"))).alias("shard"),
+        F.get("shards", i.cast("int")).alias("shard"),
         F.xxhash64("row.doc_id", i, F.lit(seed + 2)).alias("place"),
         F.when(i < F.col("rounds"), F.col("size")).otherwise(F.col("part")).alias("words"),
     )
@@ -183,6 +183,6 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3,
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the standard mix of sources takes."""
+    """How many words of each document the standard mix of sources takes, and where in its shards they go."""
     rows = mixed(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
-    return rows.select("row.doc_id", "size", "source_size", "target", "taken")
+    return rows.select("row.doc_id", "size", "source_size", "target", "taken", "draws")
