@@ -16,10 +16,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from propcast.llm import search
+from propcast.llm import mixing, search, tokenfile
 from propcast.llm.jaccard import joined, similar_texts
 from propcast.llm.mixing import hypergeometric, mixed
-from propcast.llm.packing import packed_sequences
+from propcast.llm.packing import packed_sequences, sum_of_squares
 from propcast.llm.private import masked, personal_spans
 from propcast.llm.repeats import without_repeats
 from propcast.llm.search import similar_by_words
@@ -140,7 +140,24 @@ def test_packed_pieces_are_the_texts_and_fill_sequences(docs):
         assert done <= 1024
 
 
-def test_token_file_round_trip(spark, docs):
+def test_a_new_sequence_begins_only_for_what_fits_nowhere():
+    rng = random.Random(1)
+    for _ in range(50):
+        sizes = [rng.randint(1, 100) for _ in range(rng.randint(0, 200))]
+        bins, offsets = sum_of_squares(sizes, 100)
+        filled = []
+        for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+            if bins[i] == len(filled):
+                assert all(f + sizes[i] > 100 for f in filled)
+                filled.append(0)
+            assert offsets[i] == filled[bins[i]]
+            filled[bins[i]] += sizes[i]
+        assert all(f <= 100 for f in filled)
+
+
+@pytest.mark.parametrize("part", [1 << 24, 500])
+def test_token_file_round_trip(spark, docs, monkeypatch, part):
+    monkeypatch.setattr(tokenfile, "PART_TOKENS", part)
     path, out = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), fresh_dir(spark, "test")
     write_tokens(docs, out, path)
     tokenizer, start = Tokenizer.from_file(path), 0
@@ -166,6 +183,23 @@ def test_mix_meets_its_targets(docs):
     assert all(target[s] <= 3 * size[s] for s in target) and abs(sum(target.values()) - sum(size.values())) < 1e-6
 
 
+def test_sources_share_by_weight_and_shards_hold_their_quotas(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 300)
+    sizes = {"a": 2000, "b": 1000, "c": 3000, None: 100}  # weights 5, 2, 1 and 5
+    rows = [(i, "w " * 10, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n // 10))]
+    got = mixed(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    # The missing source stops at 300 words, and the other 5800 are shared by weights.
+    target = {r.row.source: r.target for r in got}
+    assert {s: round(t, 6) for s, t in target.items()} == {"a": 3625, "b": 1450, "c": 725, None: 300}
+    shards = defaultdict(Counter)
+    for r in got:
+        for d in r.draws:
+            shards[d.shard][r.row.source] += d.words
+    assert sorted(shards) == list(range(32))
+    for held in shards.values():
+        assert 100 < sum(held.values()) < 300 and held["a"] > held["c"]
+
+
 def test_hypergeometric_has_the_right_mean_and_variance(spark):
     draw = hypergeometric(F.lit(1000), F.lit(300), F.lit(400), F.rand(3))
     mean, variance = spark.range(20000).select(draw.alias("k")).agg(F.avg("k"), F.variance("k")).first()

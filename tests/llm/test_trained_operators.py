@@ -11,6 +11,7 @@ from propcast.llm.neighbours import nearest_vectors
 from propcast.llm.quality import kth_largest, resampled
 from propcast.llm.threads import conversation_digests, formatted_threads, turns_of
 from propcast.operators.components import components
+from propcast.operators.components import components
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
@@ -91,3 +92,14 @@ def test_control_strings_in_texts_come_back_unchanged(spark):
     want = spark.range(1).select(F.sha2(F.lit(said), 256), F.sha2(F.lit(whole), 256)).first()
     assert (row.n_turns, row.loss_chars, row.loss_sha256, row.turns_sha256) == (5, len(said), want[0], want[1])
     assert got.count() == 2
+
+
+def test_replies_in_a_circle_begin_at_the_smallest_message(spark):
+    links = [(1, 5, 7), (1, 6, 5), (1, 7, 6), (1, 8, 6), (2, 1, 1), (3, 1, None), (3, 2, 1), (3, 4, 3), (3, 3, 4)]
+    rows = [(t, m, p, "user", f"m{m}", 1.0, "x", 0) for t, m, p in links]
+    schema = "tree_id long, message_id long, parent_id long, role string, text string, score double, tree string, up long"
+    frame = spark.createDataFrame(rows, schema)
+    got = formatted_threads(frame, keep=9).select("tree_id", turns_of(F.col("formatted")).alias("turns")).collect()
+    told = {(r.tree_id, " ".join(t.text for t in r.turns)) for r in got}
+    assert told == {(1, "m5 m6 m7"), (1, "m5 m6 m8"), (2, "m1"), (3, "m1 m2"), (3, "m3 m4")}
+    assert formatted_threads(frame.limit(0)).isEmpty()
