@@ -7,6 +7,7 @@ the tokenizers library gives for the whole text.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from tokenizers import Tokenizer
 from propcast.llm.words import LOWER, SPACE, Texts, hash_spans, slices
 
 CACHED = 500_000  # distinct pieces that a worker remembers before it starts afresh
+AT_ONCE = 2048  # pieces given to the tokenizer together; its results are far larger than their ids
 SLOTS = 1 << 21  # pieces that are found without a search
 
 # Classes of bytes between which both kinds of tokenizer cut: space, letter, digit, other.
@@ -44,6 +46,7 @@ class Encoder:
     """
 
     def __init__(self, path: str, spaces: bool) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task; threads would only take memory
         self.tokenizer, self.spaces = Tokenizer.from_file(path), spaces
         self.clear()
 
@@ -98,12 +101,14 @@ class Encoder:
         known, keys = self.known, distinct.tolist()
         new = [i for i, key in enumerate(keys) if key not in known]
         if new:
-            data, at = texts.data.tobytes(), rest[first[new]]
-            strings = [data[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
-            for i, code in zip(new, self.tokenizer.encode_batch_fast(strings, add_special_tokens=False), strict=True):
-                known[keys[i]] = len(self.ends) - 1
-                self.ids.extend(code.ids)
-                self.ends.append(len(self.ids))
+            data = texts.data.tobytes()
+            for some in (new[i : i + AT_ONCE] for i in range(0, len(new), AT_ONCE)):
+                at = rest[first[some]]
+                strings = [data[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
+                for i, code in zip(some, self.tokenizer.encode_batch_fast(strings, add_special_tokens=False), strict=True):
+                    known[keys[i]] = len(self.ends) - 1
+                    self.ids.extend(code.ids)
+                    self.ends.append(len(self.ids))
         found = np.fromiter(map(known.__getitem__, keys), np.int64, len(keys))
         place[rest] = found[inverse]
         own = (distinct & np.uint64(SLOTS - 1)).astype(np.int64)
