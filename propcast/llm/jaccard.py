@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propcast.llm.words import count_up, mix, shingle_sets, slices
@@ -13,6 +13,8 @@ from propcast.session import read_table, settled
 
 BAND_GROWTH = 1.25  # ratio of the largest to the smallest set size in a band
 BLOCK_ROWS = 1000  # texts of a large family that are compared at a time with as many others
+SKETCH_BITS = 1024
+FEW_ROWS = 1_000_000  # most rows of ids that are sent to every task, so that the texts stay where they are
 MISS = 1e-12  # accepted probability of not meeting a similar set
 
 
@@ -80,6 +82,19 @@ def candidate_keys(values: np.ndarray, begins: np.ndarray, percent: int) -> tupl
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def sketches(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """For each set, one bit for each of SKETCH_BITS hash cells: whether the cell holds an odd number of its elements.
+
+    An element that only one of two sets has changes one bit, so sketches never differ in more bits than sets in elements.
+    """
+    owner = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+    cell, times = np.unique(owner * SKETCH_BITS + (mix(values) % np.uint64(SKETCH_BITS)).astype(np.int64), return_counts=True)
+    cell = cell[times % 2 == 1]
+    out = np.zeros((len(begins) - 1) * SKETCH_BITS // 64, np.uint64)
+    np.bitwise_or.at(out, cell // 64, np.uint64(1) << (cell % 64).astype(np.uint64))
+    return out.reshape(-1, SKETCH_BITS // 64)
+
+
 def _profile(n: int):
     """Per text: its id, set size and two hashes of its whole set (null for an empty one)."""
 
@@ -167,6 +182,87 @@ def _meet(table: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
+def _sketched(n: int, percent: int):
+    """Per text: its id, set size, sketch and candidate keys."""
+
+    def run(batches):
+        for batch in batches:
+            for texts in slices(batch["text"]):
+                values, begins = shingle_sets(texts, n)
+                keys, owners = candidate_keys(values, begins, percent)
+                keys = keys[np.argsort(owners, kind="stable")].view(np.int64)
+                ends = np.r_[0, np.cumsum(np.bincount(owners, minlength=len(texts)))]
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "doc_id": batch["doc_id"].slice(texts.first, len(texts)),
+                        "n": np.diff(begins),
+                        "sketch": pa.array([x.tobytes() for x in sketches(values, begins)], pa.binary()),
+                        "keys": pa.LargeListArray.from_arrays(ends, keys).cast(pa.list_(pa.int64())),
+                    }
+                )
+
+    return run
+
+
+def close(sizes: np.ndarray, marks: np.ndarray, x: np.ndarray | int, y: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the sketches of sets x and y differ in no more bits than linked sets of their sizes can."""
+    bits = np.bitwise_count(marks[x] ^ marks[y]).sum(-1, dtype=np.int64)
+    return (100 + percent) * bits <= (100 - percent) * (sizes[x] + sizes[y])
+
+
+def _close_in_key(percent: int):
+    """Connections of documents that have a key in common and sketches as close as those of linked sets."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("key", "ascending"), ("doc_id", "ascending")])
+        keys, ids, sizes = (table[c].to_numpy() for c in ("key", "doc_id", "n"))
+        marks = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        cuts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
+        root = np.repeat(cuts[:-1], np.diff(cuts))
+        met = close(sizes, marks, root, np.arange(len(ids)), percent)
+        a, b = [ids[root[met]]], [ids[met]]
+        apart = np.add.reduceat(~met, cuts[:-1])
+        for i in np.flatnonzero((apart > 0) & (np.diff(cuts) > 2)).tolist():
+            rows = np.arange(cuts[i], cuts[i + 1])
+            left, reached = rows[~met[rows]], rows[met[rows]][1:].tolist()
+            while len(left):
+                if not reached:
+                    reached, left = [int(left[0])], left[1:]
+                x = reached.pop()
+                new = close(sizes, marks, x, left, percent)
+                a.append(np.full(new.sum(), ids[x]))
+                b.append(ids[left[new]])
+                reached += left[new].tolist()
+                left = left[~new]
+        a, b = joined(np.concatenate(a), np.concatenate(b))
+        return pa.table({"a": a, "b": b})
+
+    return run
+
+
+def _close_texts(docs: DataFrame, n: int, percent: int, groups: int) -> DataFrame:
+    """Connections that join every two linked texts, directly or over others, and few that aren't nearly linked."""
+    texts = settled(docs.mapInArrow(_sketched(n, percent), "doc_id long, n long, sketch binary, keys array<long>"))
+    keys = texts.select("doc_id", F.explode("keys").alias("key"))
+    shared = keys.withColumn("times", F.count("*").over(Window.partitionBy("key"))).where("times > 1").drop("times")
+    rows = shared.join(texts.drop("keys"), "doc_id")
+    return rows.groupBy(F.pmod(F.xxhash64("key"), F.lit(groups)).alias("group")).applyInArrow(_close_in_key(percent), "a long, b long")
+
+
+def _sent(rows: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(rows) if count <= FEW_ROWS else rows
+
+
+def _families(links: DataFrame) -> DataFrame:
+    """Each node of a graph's components, as first, and its component, as family; for one that components returned."""
+    return links.select("node", "root").union(links.select("root", "root").distinct()).toDF("first", "family")
+
+
+def _sized(families: DataFrame) -> DataFrame:
+    """Members of families that have more than one, with the size of the family."""
+    return settled(families.join(families.groupBy("family").agg(F.count("*").alias("size")).where("size > 1"), "family"))
+
+
 def _sets(n: int):
     def run(batches):
         for batch in batches:
@@ -233,7 +329,9 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     no shingles and no links. Rows without doc_id link nothing. Further columns are ignored.
 
     Equal sets count as one. Candidate keys (see candidate_keys) split the rest into families outside
-    of which no link can lie. Within a family the shared shingles are counted, exactly, by a sparse
+    of which no link can lie. Chance keys chain texts that have little in common, more of them the more texts
+    there are, so large families are split again: sketches tell which of the texts with a common key can be
+    linked. Within a family the shared shingles are counted, exactly, by a sparse
     product of the document-by-shingle matrix. A large family is cut into blocks, and every two blocks
     meet in a group of their own.
     """
@@ -248,20 +346,25 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     keys = docs.mapInArrow(_keyed(n, percent, buckets), "bucket int, keys binary, docs binary, pairs binary")
     near = components(keys.groupBy("bucket").applyInArrow(_meet, "a long, b long"))
 
-    families = near.select("node", "root").union(near.select("root", "root").distinct()).toDF("first", "family")
-    families = equal.select("first").join(families, "first")
-    sizes = families.groupBy("family").agg(F.count("*").alias("size")).where("size > 1")
+    families = _sized(equal.select("first").join(_families(near), "first"))
+    chained = families.where(F.col("size") > BLOCK_ROWS)
+    count = chained.count()
+    if count:
+        texts = docs.join(_sent(chained.select(F.col("first").alias("doc_id")), count), "doc_id")
+        closer = _families(components(_close_texts(texts, n, percent, max(shuffles, count // BLOCK_ROWS))))
+        families = families.where(F.col("size") <= BLOCK_ROWS).unionByName(_sized(closer))
     blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("long")
     members = settled(
-        families.join(sizes, "family").select(
+        families.select(
             F.col("first").alias("doc_id"),
             "family",
             F.pmod(F.xxhash64("first"), blocks).alias("block"),
             blocks.alias("blocks"),
         )
     )
-    groups = max(shuffles, members.count() // BLOCK_ROWS)
-    sets = docs.join(members, "doc_id").mapInArrow(
+    count = members.count()
+    groups = max(shuffles, count // BLOCK_ROWS)
+    sets = docs.join(_sent(members, count), "doc_id").mapInArrow(
         _sets(n), "family long, block long, blocks long, doc_id long, set binary"
     )
     others = F.when(F.col("blocks") == 1, F.array("block")).otherwise(
