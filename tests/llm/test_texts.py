@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from propcast.llm import mixing, search, tokenfile
+from propcast.llm import jaccard, mixing, search, tokenfile
 from propcast.llm.jaccard import joined, similar_texts
 from propcast.llm.mixing import hypergeometric, mixed
 from propcast.llm.packing import packed_sequences, sum_of_squares
@@ -89,6 +89,19 @@ def test_similar_texts_of_different_bands_and_partitions(spark):
     assert got == {(i, 14 + i // 60, i % 60) for i in range(120)}
 
 
+def test_large_families_fall_apart_where_texts_are_not_close(spark, monkeypatch):
+    """Neighbours in the chain have candidate keys in common but are far from similar; each tenth text has near copies."""
+    rows = [(i, " ".join(f"w{j}" for j in range(10 * i, 10 * i + 100))) for i in range(60)]
+    copies = [(100 + 3 * i + k, f"{text} {'more ' * k}") for i, text in rows[::10] for k in range(3)]
+    chain = spark.createDataFrame(rows + copies, "doc_id long, text string")
+    near = {tuple(r) for r in jaccard._close_texts(chain, 4, 85, 4).collect()}
+    assert near and all(100 + 3 * a <= b < 103 + 3 * a or b - a < 3 for a, b in near)
+    whole = {tuple(r) for r in similar_texts(chain, 4, 85).collect()}
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 3)
+    assert {tuple(r) for r in similar_texts(chain, 4, 85).collect()} == whole
+    assert {r[2] for r in whole if r[0] >= 100} == {0, 10, 20, 30, 40, 50}
+
+
 def test_joined_pairs_keep_all_connections():
     rng = np.random.default_rng(7)
     for n in (0, 1, 30, 400):
