@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import collapse_ws, fold_marks
-from .joins import lookup_join
+from ..session import settled
+from .joins import lookup_join, names_join
 
 
 def name_key(text: str) -> Column:
@@ -17,9 +18,10 @@ def name_key(text: str) -> Column:
 def standard_spellings(rows: DataFrame, column: str, out: str) -> DataFrame:
     """Each stored text of a column that isn't blank, and the most frequent text of the same name.
 
-    Of equally frequent ones the least is taken. Only counted texts reach the window, not rows.
+    Of equally frequent ones the least is taken. Texts are counted before they are
+    simplified, so that each is simplified once.
     """
-    texts = rows.groupBy(column).count().withColumn("_key", name_key(column)).filter("_key != ''")
+    texts = settled(rows.groupBy(column).count()).withColumn("_key", name_key(column)).filter("_key != ''")
     best = F.min(F.struct(-F.col("count"), F.col(column).alias("text"))).over(Window.partitionBy("_key"))
     return texts.select(column, best["text"].alias(out))
 
@@ -36,12 +38,16 @@ def conform_listings(feed: DataFrame) -> DataFrame:
     """All rows and columns of the feed, with ``district`` and ``standard_type``, one spelling for each name.
 
     They are read from location and property_type. Where these are NULL or blank, the name that most rows
-    of the same listing have is taken, NULL if none has any.
+    of the same listing have is taken, NULL if none has any. Only rows with such a gap are moved to look it up.
     """
-    rows = feed
+    rows, usual = feed, {}
     for column, out in (("location", "district"), ("property_type", "standard_type")):
-        spellings = standard_spellings(feed, column, out)
-        usual = usual_names(feed, column, spellings, "_usual")
-        rows = lookup_join(lookup_join(rows, spellings, [column]), usual, ["property_id"])
-        rows = rows.withColumn(out, F.coalesce(out, "_usual")).drop("_usual")
+        spellings = settled(standard_spellings(feed, column, out))
+        rows = names_join(rows, spellings, [column])
+        usual[out] = usual_names(feed, column, spellings, "_usual")
+    named = F.col("district").isNotNull() & F.col("standard_type").isNotNull()
+    gaps = rows.filter(~named)
+    for out, names in usual.items():
+        gaps = lookup_join(gaps, names, ["property_id"]).withColumn(out, F.coalesce(out, "_usual")).drop("_usual")
+    rows = rows.filter(named).unionByName(gaps)
     return rows.select(*feed.columns, "district", "standard_type")
