@@ -95,6 +95,12 @@ def sketches(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return out.reshape(-1, SKETCH_BITS // 64)
 
 
+def set_hashes(values: np.ndarray, begins: np.ndarray, salt: int = 0) -> np.ndarray:
+    """One hash of each whole set."""
+    sums = np.r_[np.uint64(0), np.cumsum(mix(values ^ np.uint64(salt)), dtype=np.uint64)][begins]
+    return (sums[1:] - sums[:-1]).view(np.int64)
+
+
 def _profile(n: int):
     """Per text: its id, set size and two hashes of its whole set (null for an empty one)."""
 
@@ -104,9 +110,8 @@ def _profile(n: int):
             for texts in slices(batch["text"]):
                 values, begins = shingle_sets(texts, n)
                 sizes.append(np.diff(begins))
-                for out, salt in ((first, 0), (second, 0x5851F42D4C957F2D)):
-                    sums = np.r_[np.uint64(0), np.cumsum(mix(values ^ np.uint64(salt)), dtype=np.uint64)][begins]
-                    out.append((sums[1:] - sums[:-1]).view(np.int64))
+                first.append(set_hashes(values, begins))
+                second.append(set_hashes(values, begins, 0x5851F42D4C957F2D))
             if sizes:
                 size = np.concatenate(sizes)
                 hashes = [pa.array(np.concatenate(x), mask=size == 0) for x in (first, second)]
@@ -116,15 +121,18 @@ def _profile(n: int):
 
 
 def _keyed(n: int, percent: int, buckets: int):
-    """Candidate keys with the smallest doc_id of each in the batch, packed by bucket; the others as pairs with it."""
+    """Candidate keys with the least set of each in the batch, packed by bucket; the others as pairs with it.
+
+    A set goes by its hash, so that copies of a text are one and don't meet each other in every bucket.
+    """
 
     def run(batches):
         for batch in batches:
-            ids = batch["doc_id"].to_numpy()
             found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
             for texts in slices(batch["text"]):
-                keys, owners = candidate_keys(*shingle_sets(texts, n), percent)
-                found.append((keys, ids[owners + texts.first]))
+                values, begins = shingle_sets(texts, n)
+                keys, owners = candidate_keys(values, begins, percent)
+                found.append((keys, set_hashes(values, begins)[owners]))
             keys, docs = (np.concatenate(x) for x in zip(*found, strict=True))
             leads, follows = joined(*leaders(keys, docs))
             keys, docs, _ = least_by_key(keys, docs)
@@ -175,13 +183,19 @@ def joined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _meet(table: pa.Table) -> pa.Table:
-    """Each document that has a key of this bucket in common with others, and the smallest that it reaches so."""
+    """Each set that has a key of this bucket in common with others, and the least that it reaches so."""
     keys, docs = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("docs", np.int64)))
     pairs = [np.frombuffer(x, np.int64).reshape(2, -1) for x in table["pairs"].to_pylist() if x]
     a, b = joined(*np.concatenate([np.stack(leaders(keys, docs)), *pairs], axis=1))
     return pa.table({"a": a, "b": b})
 
 
+def _met(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
+    """Connections, by hash of the whole set, that join every two different sets with a candidate key in common."""
+    keys = docs.select("text").mapInArrow(_keyed(n, percent, buckets), "bucket int, keys binary, docs binary, pairs binary")
+    return keys.groupBy("bucket").applyInArrow(_meet, "a long, b long")
+
+
 def _sketched(n: int, percent: int):
     """Per text: its id, set size, sketch and candidate keys."""
 
@@ -343,10 +357,9 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     buckets = max(4 * shuffles, size // 2_000_000)
 
     docs = docs.where("doc_id IS NOT NULL")
-    keys = docs.mapInArrow(_keyed(n, percent, buckets), "bucket int, keys binary, docs binary, pairs binary")
-    near = components(keys.groupBy("bucket").applyInArrow(_meet, "a long, b long"))
+    near = _families(components(_met(docs, n, percent, buckets))).withColumnRenamed("first", "s")
 
-    families = _sized(equal.select("first").join(_families(near), "first"))
+    families = _sized(equal.join(near, "s").select("first", "family"))
     chained = families.where(F.col("size") > BLOCK_ROWS)
     count = chained.count()
     if count:

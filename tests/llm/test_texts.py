@@ -102,6 +102,13 @@ def test_large_families_fall_apart_where_texts_are_not_close(spark, monkeypatch)
     assert {r[2] for r in whole if r[0] >= 100} == {0, 10, 20, 30, 40, 50}
 
 
+def test_copies_of_a_text_do_not_meet_in_every_bucket(spark):
+    words = "transform(sequence(1, 200), j -> concat('w', j + 1000 * (id % 2)))"
+    copies = spark.range(0, 400, 1, 8).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    assert jaccard._met(copies, 4, 85, 50).count() == 0
+    assert {(r.doc_id, r.component_id) for r in similar_texts(copies, 4, 85).collect()} == {(i, i % 2) for i in range(400)}
+
+
 def test_joined_pairs_keep_all_connections():
     rng = np.random.default_rng(7)
     for n in (0, 1, 30, 400):
