@@ -294,6 +294,15 @@ def test_search_equals_brute_force(spark, monkeypatch, limits):
         assert got[query] == pytest.approx(best)
 
 
+def test_search_moves_each_document_once(spark, docs, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_BYTES", 1)
+    monkeypatch.setattr(search, "PART_TERMS", 1)
+    few, cores = similar_by_words(docs, docs, 3), spark.sparkContext.defaultParallelism
+    plan = few._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("explode(") == 1  # only queries are copied
+    assert search.shard_count(spark, 1 << 40) == search.shard_count(spark, 1 << 50) == 2 * cores
+
+
 def test_search_ranks_by_words(spark, docs):
     got = similar_by_words(docs, docs.where("doc_id = 56"), 3).orderBy("rank").collect()
     assert [r.doc_id for r in got][:2] == [56, 77] and got[0].score == got[1].score
