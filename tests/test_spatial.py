@@ -79,6 +79,27 @@ def test_radius_join_anywhere_on_the_globe(spark, radius):
     assert sorted((r.latitude, r.longitude, r.poi_id) for r in got) == sorted(want) and len(want) > 400
 
 
+@pytest.mark.parametrize("part", [1 << 22, 50])
+def test_amenities_of_a_dense_city_are_added_up_without_a_row_for_each_pair(spark, monkeypatch, part):
+    monkeypatch.setattr(grid, "PART_POINTS", part)
+    rng, tags = random.Random(5), [("amenity", "hospital"), ("amenity", "school"), ("shop", "supermarket"), ("amenity", "cafe")]
+    spot = lambda: (10.77 + rng.uniform(-0.06, 0.06), 106.7 + rng.uniform(-0.06, 0.06))
+    places = [spot() for _ in range(60)]
+    pois = [(i, *tags[i % 4], *spot()) for i in range(300)] + [(300, *tags[0], *places[0]), (301, *tags[0], *places[0])]
+    pois += [(302, "amenity", "school", 48.0, 11.0)]
+    places += [(48.0, 11.0), (48.0, 11.000001)]
+    frame = spark.createDataFrame(pois, "poi_id long, tag_key string, tag_value string, latitude double, longitude double")
+    stats = spatial.amenity_stats(spark.createDataFrame(places, "latitude double, longitude double"), frame)
+    assert "FlatMapCoGroupsInArrow" in stats._jdf.queryExecution().toString()
+    got = {(r.latitude, r.longitude): tuple(r)[2:] for r in stats.collect()}
+    for place in places:
+        want = []
+        for tag in tags[:3]:
+            near = [km for p in pois if p[1:3] == tag and (km := float(vincenty_km(*place, *p[3:]))) <= 5]
+            want += [len(near), pytest.approx(sum(near) / max(1, len(near)), rel=1e-7, abs=1e-12)]
+        assert list(got[place]) == want
+
+
 def test_nearest_rows_equal_brute_force(spark):
     rng = random.Random(9)
     rows = [(f"u{i:03}", "xy"[i % 2], 10 + round(rng.random() ** 3 / 20, 3), 106.0, float(i)) for i in range(300)]
