@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from propcast.functions.geo import geodesic_km, vincenty_km
+from propcast.functions.geo import geodesic_km, surface_point, vincenty_km
 from propcast.operators import features, grid, spatial
 
 
@@ -100,6 +100,28 @@ def test_amenities_of_a_dense_city_are_added_up_without_a_row_for_each_pair(spar
         assert list(got[place]) == want
 
 
+def test_dense_cell_adds_up_without_comparing_most_pairs(spark, monkeypatch):
+    # Made-up points of a dense city
+    compared, pair_sums = [], grid._pair_sums
+
+    def counted(most):
+        run = pair_sums(most)
+        return lambda a, b: compared.append(len(a) * b.shape[1]) or run(a, b)
+
+    def spots(n, side, seed, *names):
+        spot = [(F.lit(c) + (F.rand(seed + i) - 0.5) * side).alias(x) for i, (c, x) in enumerate(zip((10.77, 106.7), ("lat", "lon")))]
+        rows = spark.range(n).select(*spot).select("*", F.lit(0).alias("kind"), *(x.alias(y) for x, y in zip(surface_point("lat", "lon"), names)))
+        return rows.withColumns({"latitude": F.col("lat"), "longitude": F.col("lon")}).toArrow()
+
+    monkeypatch.setattr(grid, "_pair_sums", counted)
+    places, points = spots(4000, 0.011, 1, "_x", "_y", "_z"), spots(20_000, 0.1, 3, "_to_x", "_to_y", "_to_z")
+    got = grid._added_up(5.0)(places, points).to_pandas()
+    assert len(got) == 4000 and sum(compared) < 4000 * 20_000 / 3
+    for row in got.iloc[::100].itertuples():
+        km = vincenty_km(row.latitude, row.longitude, points["lat"].to_numpy(), points["lon"].to_numpy())
+        assert (row.n, row.km) == ((km <= 5).sum(), pytest.approx(km[km <= 5].sum(), rel=1e-7))
+
+
 def test_nearest_rows_equal_brute_force(spark):
     rng = random.Random(9)
     rows = [(f"u{i:03}", "xy"[i % 2], 10 + round(rng.random() ** 3 / 20, 3), 106.0, float(i)) for i in range(300)]
